@@ -80,8 +80,13 @@ def stream_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per minute, the new cumulative total of every word that occurred in it."""
-    return running.read_update_counts(spark, _running(spark, tables_dir, "stream-update-counts"))
+    """Per minute, the new cumulative total of every word that occurred in it.
+
+    Built from the per-minute history with a running sum per word, which costs
+    one sort instead of a Python call per word and micro-batch.
+    """
+    out, _ = _history(spark, tables_dir, "stream-update-counts")
+    return history.cumulative_counts(history.read_history(spark, out))
 
 
 def stream_batch_sql_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

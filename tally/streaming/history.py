@@ -3,8 +3,9 @@
 ``start_word_history`` runs a stream that, for every micro-batch, counts the
 space tokens of each arrival batch (minute) it holds and stores
 
-* ``<output>/history`` - ``word, cnt`` partitioned by ``batch_time_ms`` and
-  ``batch_id``: the micro-batch's share of each minute's counts;
+* ``<output>/history`` - ``batch_time_ms, word, cnt`` partitioned by
+  ``batch_id`` (sorted by minute inside): the micro-batch's share of each
+  minute's counts;
 * ``<output>/batches`` - per minute and micro-batch: lines, tokens and an HLL
   sketch of the distinct tokens (sketches merge across micro-batches);
 * optionally ``<text_output>/batch_time_ms=<ms>/`` - one folder per minute
@@ -27,7 +28,7 @@ from tally.operators.words import count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
 from tally.streaming.writes import overwrite_batch
 
-HISTORY_SCHEMA = "word STRING, cnt BIGINT, batch_time_ms BIGINT, batch_id BIGINT"
+HISTORY_SCHEMA = "batch_time_ms BIGINT, word STRING, cnt BIGINT, batch_id BIGINT"
 BATCHES_SCHEMA = "batch_time_ms BIGINT, n_lines BIGINT, n_tokens BIGINT, sketch BINARY, batch_id BIGINT"
 DEFAULT_LG_K = 14
 
@@ -61,12 +62,32 @@ def summarize_batch(lines: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     return per_line.join(sketches, "batch_time_ms", "left")
 
 
-def render_minutes(history_path: str, touched: DataFrame, text_output: str) -> None:
-    """Rewrite the ``word<TAB>cnt`` folder of every minute in ``touched``."""
-    spark = touched.sparkSession
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-    minutes = stored.join(F.broadcast(touched), "batch_time_ms", "left_semi")
-    totals = minutes.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
+def render_minutes(output: str, counts: DataFrame, batch_id: int, text_output: str) -> None:
+    """Rewrite the ``word<TAB>cnt`` folder of every minute in this micro-batch.
+
+    ``counts`` are this micro-batch's per-minute counts.  Earlier micro-batches
+    can hold the same minutes only at the seam between them; the batch index
+    names those micro-batches (a handful of ids), and only their history
+    folders are read and added.
+    """
+    spark = counts.sparkSession
+    minutes = counts.select("batch_time_ms").distinct()
+    index = spark.read.schema(BATCHES_SCHEMA).parquet(f"{output}/batches")
+    earlier = (
+        index.where(F.col("batch_id") != batch_id)
+        .join(F.broadcast(minutes), "batch_time_ms", "left_semi")
+        .select("batch_id")
+        .distinct()
+        .collect()
+    )
+    parts = counts.select("batch_time_ms", "word", "cnt")
+    if earlier:
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{output}/history")
+        prior = stored.where(F.col("batch_id").isin([r[0] for r in earlier])).join(
+            F.broadcast(minutes), "batch_time_ms", "left_semi"
+        )
+        parts = parts.unionByName(prior.select("batch_time_ms", "word", "cnt"))
+    totals = parts.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
     text = totals.select("batch_time_ms", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
     (
         text.repartition("batch_time_ms")
@@ -91,11 +112,12 @@ def start_word_history(
 
     def write(micro: DataFrame, batch_id: int) -> None:
         micro = micro.persist()
-        counts = count_batch(micro)
-        overwrite_batch(counts.repartition("batch_time_ms"), history, batch_id, ("batch_time_ms",))
+        counts = count_batch(micro).persist()
+        overwrite_batch(counts.sortWithinPartitions("batch_time_ms", "word"), history, batch_id)
         overwrite_batch(summarize_batch(micro, lg_k).coalesce(1), batches, batch_id)
         if text_output:
-            render_minutes(history, micro.select("batch_time_ms").distinct(), text_output)
+            render_minutes(output, counts, batch_id, text_output)
+        counts.unpersist()
         micro.unpersist()
 
     writer = batch_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -149,6 +171,21 @@ def batch_top_words(history: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(F.timestamp_millis("batch_time_ms").alias("batch_time"), "rank", "word", "cnt")
 
 
+def cumulative_counts(history: DataFrame) -> DataFrame:
+    """Per minute and word that occurred in it, the word's total up to that minute.
+
+    ``history`` is ``batch_time_ms, word, cnt``.  A running sum per word over its
+    own minutes (at most one row per minute) replaces keyed streaming state, so
+    no Python runs per word; the result is ``batch_time, word, total``.
+    """
+    from pyspark.sql import Window
+
+    per_word = Window.partitionBy("word").orderBy("batch_time_ms").rowsBetween(Window.unboundedPreceding, 0)
+    return history.select(
+        F.timestamp_millis("batch_time_ms").alias("batch_time"), "word", F.sum("cnt").over(per_word).alias("total")
+    )
+
+
 def word_snapshots(history: DataFrame, batches: DataFrame) -> DataFrame:
     """After every minute, each word seen so far with its cumulative count.
 

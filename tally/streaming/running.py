@@ -9,7 +9,9 @@ minute's occurrences reach: ``first_total .. last_total``.  That one row per
 * per occurrence - the totals ``first_total..last_total``, one row each, all
   labelled with the minute (``read_running_counts``);
 * per update - the new cumulative total ``last_total`` of every word that
-  occurred in the minute (``read_update_counts``).
+  occurred in the minute (``read_update_counts``); the same totals are also
+  available without Python state from the per-minute history
+  (``tally.streaming.history.cumulative_counts``).
 
 A word's rows reach the state function in Arrow chunks, so a very frequent
 word is counted chunk by chunk without holding its occurrences in memory.
@@ -21,6 +23,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -47,22 +50,29 @@ def advance_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     Occurrences are counted per minute, minutes are taken in time order, and
     each minute gets the range of totals its occurrences reach.
     """
-    per_minute = None
+    minutes, counts = [], []
     for chunk in chunks:
-        counts = chunk["batch_time_ms"].value_counts()
-        per_minute = counts if per_minute is None else per_minute.add(counts, fill_value=0)
-    if per_minute is None or per_minute.empty:
+        m, c = np.unique(chunk["batch_time_ms"].to_numpy(), return_counts=True)
+        minutes.append(m)
+        counts.append(c)
+    if not minutes:
+        return
+    minute = np.concatenate(minutes)
+    count = np.concatenate(counts)
+    if len(minutes) > 1:
+        minute, inverse = np.unique(minute, return_inverse=True)
+        count = np.bincount(inverse, weights=count).astype(np.int64)
+    if len(minute) == 0:
         return
-    per_minute = per_minute.sort_index().astype("int64")
     prior = state.get[0] if state.exists else 0
-    last = prior + per_minute.cumsum()
-    state.update((int(last.iloc[-1]),))
+    last = prior + np.cumsum(count)
+    state.update((int(last[-1]),))
     yield pd.DataFrame(
         {
-            "word": [key[0]] * len(per_minute),
-            "batch_time_ms": per_minute.index.astype("int64"),
-            "first_total": (last - per_minute + 1).to_numpy(),
-            "last_total": last.to_numpy(),
+            "word": np.full(len(minute), key[0], dtype=object),
+            "batch_time_ms": minute.astype(np.int64),
+            "first_total": last - count + 1,
+            "last_total": last,
         }
     )
 
