@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 VALUE_LISTING_MAX_ROWS = 100_000
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster only when it has too few partitions.
+
+    A large input already arrives in many splits and is returned unchanged; an
+    input read as a handful of splits (for example one file with one row
+    group) is spread over ``min_partitions`` tasks (default: the cluster's
+    default parallelism) before CPU-heavy work such as tokenizing.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Spread rows over exactly ``n`` partitions with a round-robin shuffle."""
     return df.repartition(n)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators import sketches
+from tally.operators.layout import spread
 from tally.operators import words as W
 from tally.plans.reports import header_and_rows, write_report
 from tally.sources.tables import read_table
@@ -13,7 +14,7 @@ from tally.sources.text import read_lines, read_stopword_file
 
 
 def _lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines").select(*cols)
+    return spread(read_table(spark, tables_dir, "text_lines").select(*cols))
 
 
 def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,11 @@ def content_word_summary(lines: DataFrame, stop: DataFrame, k: int = 10) -> Data
 
 def _content_word_summary(counts: DataFrame, k: int) -> DataFrame:
     totals = _stop_totals(counts)
-    top = W.top_words(counts.where(~F.col("is_stop")), k)
+    # Stop words sort after every content word, so the first k rows hold the
+    # top content words; filtering after the limit keeps the ranking and the
+    # totals on one shared aggregation instead of two.
+    head = counts.orderBy(F.asc("is_stop"), *W.count_order()).limit(k).where(~F.col("is_stop"))
+    top = head.withColumn("rank", F.row_number().over(Window.orderBy(*W.count_order())))
     return top.select(
         "rank",
         "word",

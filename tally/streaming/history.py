@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.tokens import space_tokens
+from tally.operators.layout import spread
 from tally.operators.ranking import top_k_per_group
 from tally.operators.words import count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
@@ -111,7 +112,7 @@ def start_word_history(
     history, batches = f"{output}/history", f"{output}/batches"
 
     def write(micro: DataFrame, batch_id: int) -> None:
-        micro = micro.persist()
+        micro = spread(micro).persist()
         counts = count_batch(micro).persist()
         overwrite_batch(counts.sortWithinPartitions("batch_time_ms", "word"), history, batch_id)
         overwrite_batch(summarize_batch(micro, lg_k).coalesce(1), batches, batch_id)
