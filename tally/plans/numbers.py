@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.formatting import list_text
 from tally.operators import layout
 from tally.operators import numbers as N
+from tally.plans.reports import header_and_rows, write_report
 from tally.session import run_folder
 from tally.sinks.text import read_pairs, write_pairs
 from tally.sources.tables import read_table
+from tally.sources.text import int_range
 
 
 def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +65,48 @@ def key_means_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_key_means(spark, path)
 
 
+def summary_report_lines(summary: DataFrame, group: str = "list_id") -> DataFrame:
+    """Five report lines per summarized group: ``group, line_no, value``.
+
+    ``summary`` comes from ``tally.operators.numbers.list_summary``; the lines are
+    the first values, the sum, the mean, the even count and the first evens.
+    """
+    templates = [
+        ("head 5 elements are:%s", list_text(F.col("first5"))),
+        ("sum is:%d", F.col("total")),
+        ("avg is:%s", F.col("mean").cast("string")),
+        ("count of even number is:%d", F.col("n_even")),
+        ("head 5 of even number is:%s", list_text(F.col("first5_even"))),
+    ]
+    lines = F.array(*[F.format_string(t, c) for t, c in templates])
+    return summary.select(group, F.posexplode(lines).alias("line_no", "value"))
+
+
+def integer_range_job(spark: SparkSession, lo: int = 100, hi: int = 1000, partitions: int = 7, report_path: str | None = None) -> DataFrame:
+    """Summarize the integers ``lo..hi`` and optionally write the five report lines."""
+    values = int_range(spark, lo, hi, partitions).select(F.lit(0).alias("g"), F.col("value").alias("pos"), "value")
+    summary = N.list_summary(values, "g", "pos", "value")
+    if report_path:
+        lines = summary_report_lines(summary, "g").select(F.col("line_no").alias("ord"), "value")
+        write_report(header_and_rows([], lines), report_path)
+    return summary.drop("g")
+
+
+def layout_report_lines(df: DataFrame, name: str, n_partitions: int, values: str = "value") -> DataFrame:
+    """``<name> has <n> partitions`` and one ``Partition <i> is:[...]`` line per partition.
+
+    Lists each partition's values, so it is meant for small inputs.
+    """
+    profile = layout.partition_profile(df, n_partitions, values=values)
+    spark = df.sparkSession
+    head = spark.createDataFrame([(f"{name} has {n_partitions} partitions", 0)], "value STRING, ord INT")
+    rows = profile.select(
+        F.format_string("Partition %d is:%s", "partition_id", list_text(F.col("values"))).alias("value"),
+        F.col("partition_id").alias("ord"),
+    )
+    return header_and_rows([head], rows)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 NUMBER_SUMMARY_SQL = """

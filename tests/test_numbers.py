@@ -89,3 +89,31 @@ def test_partition_profile_query_counts_all_rows(spark, tables):
     total = spark.read.parquet(os.path.join(tables, "number_lists.parquet")).count()
     assert [r.partition_id for r in prof] == list(range(16))
     assert sum(r.n_rows for r in prof) == total
+
+
+def test_integer_range_report(spark, scratch):
+    out = os.path.join(scratch, "report")
+    summary = plans.integer_range_job(spark, 100, 1000, 7, out).first()
+    assert (summary.n, summary.total, summary.mean, summary.n_even) == (901, 495550, 550.0, 451)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert lines == [
+        "head 5 elements are:[100, 101, 102, 103, 104]",
+        "sum is:495550",
+        "avg is:550.0",
+        "count of even number is:451",
+        "head 5 of even number is:[100, 102, 104, 106, 108]",
+    ]
+
+
+def test_layout_report_lines(spark):
+    a = spark.range(1, 7, 1, 3).withColumnRenamed("id", "value")
+    b = spark.range(7, 12, 1, 2).withColumnRenamed("id", "value")
+    lines = [r.value for r in plans.layout_report_lines(a.unionByName(b), "union", 5).orderBy("line_no").collect()]
+    assert lines == [
+        "union has 5 partitions",
+        "Partition 0 is:[1, 2]",
+        "Partition 1 is:[3, 4]",
+        "Partition 2 is:[5, 6]",
+        "Partition 3 is:[7, 8]",
+        "Partition 4 is:[9, 10, 11]",
+    ]
