@@ -30,8 +30,12 @@ DEFAULT_LG_K = 14
 
 
 def approx_distinct(df: DataFrame, col: str, by: tuple[str, ...] = (), lg_k: int = DEFAULT_LG_K, name: str = "n_words_est") -> DataFrame:
-    """Estimated number of distinct values of ``col`` (per ``by`` group)."""
-    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    """Estimated number of distinct values of ``col`` (per ``by`` group).
+
+    The sketch ignores empty strings, so every value gets a one-character
+    prefix first; the mapping is one-to-one, and the empty value is counted.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("."), F.col(col)), lg_k)
     grouped = df.groupBy(*by) if by else df
     return grouped.agg(sketch.alias("_sketch")).select(*by, F.hll_sketch_estimate("_sketch").alias(name))
 
@@ -49,14 +53,10 @@ def _merge_summary(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.S
 def _summarize(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        n = 0
         for batch in batches:
-            n += len(batch)
             if len(batch):
                 summary = _merge_summary(summary, batch["word"].value_counts(sort=False), capacity)
-        words = summary.index.to_series(index=None).astype(object)
-        out = pd.DataFrame({"word": words.values, "cnt": summary.values.astype("int64"), "n": 0})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "cnt": [0], "n": [n]})], ignore_index=True)
+        yield pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.to_numpy().astype("int64")})
 
     return run
 
@@ -72,10 +72,10 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, error: float = 0.0001)
     ``error * N / 2`` of the true count on either side.
     """
     capacity = math.ceil(1 / error)
-    summaries = tokens.select("word").mapInPandas(_summarize(capacity), "word STRING, cnt BIGINT, n BIGINT")
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("n").alias("n"))
-    n_total = merged.where(F.col("word").isNull()).select(F.sum("n")).scalar()
+    summaries = tokens.select("word").mapInPandas(_summarize(capacity), "word STRING, cnt BIGINT")
+    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    n_total = tokens.select(F.count(F.lit(1))).scalar()
     slack = F.floor(n_total / (capacity + 1) / 2).cast("bigint")
-    return merged.where(F.col("word").isNotNull() & (F.col("cnt") >= (phi - error) * n_total)).select(
+    return merged.where(F.col("cnt") >= (phi - error) * n_total).select(
         "word", (F.col("cnt") + slack).alias("cnt_est")
     )

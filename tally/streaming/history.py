@@ -50,7 +50,11 @@ def count_batch(lines: DataFrame) -> DataFrame:
 
 
 def summarize_batch(lines: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Per minute of one micro-batch: lines, tokens and a distinct-token sketch."""
+    """Per minute of one micro-batch: lines, tokens and a distinct-token sketch.
+
+    Tokens are prefixed before sketching because the sketch ignores empty
+    strings and the empty token must count.
+    """
     toks = space_tokens(F.col("value"))
     per_line = lines.groupBy("batch_time_ms").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.size(toks)).cast("bigint").alias("n_tokens")
@@ -58,7 +62,7 @@ def summarize_batch(lines: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     sketches = (
         lines.select("batch_time_ms", F.explode(toks).alias("word"))
         .groupBy("batch_time_ms")
-        .agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("."), "word"), lg_k).alias("sketch"))
     )
     return per_line.join(sketches, "batch_time_ms", "left")
 

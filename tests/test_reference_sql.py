@@ -128,3 +128,40 @@ def test_strict_jobs_fail_on_dirty_tables(spark, tables):
         logs.log_status_report(spark, tables).collect()
     with pytest.raises(Exception):
         measures.measure_stats_report(spark, tables).collect()
+
+
+SPACE_COUNTS_SQL = text.WORD_COUNTS_SQL
+
+
+def test_heavy_hitters_meet_their_bounds(spark, tables):
+    exact = {r[0]: r[1] for r in duck(tables).execute(SPACE_COUNTS_SQL).fetchall()}
+    n = sum(exact.values())
+    phi = 0.001
+    got = {r.word: r.cnt_est for r in text.approx_top_words(spark, tables, phi).collect()}
+    assert {w for w, c in exact.items() if c >= phi * n} <= set(got)
+    assert all(exact[w] >= 0.8 * phi * n and abs(est - exact[w]) <= 0.0002 * n for w, est in got.items())
+
+
+def test_vocabulary_estimate_within_five_percent(spark, tables):
+    exact = duck(tables).execute(text.VOCABULARY_SIZE_SQL).fetchall()[0][0]
+    est = text.approx_vocabulary_size(spark, tables).first().n_words_est
+    assert abs(est - exact) <= 0.05 * exact
+
+
+def test_stream_distinct_estimates(spark, tables):
+    sql = """
+    WITH l AS (SELECT date_trunc('minute', arrived_at) AS b, value FROM stream_lines),
+    t AS (SELECT b, unnest(string_split(rtrim(value, ' '), ' ')) AS word FROM l WHERE value = '' OR rtrim(value, ' ') <> ''),
+    n AS (SELECT b, count(*) AS n_lines FROM l GROUP BY b),
+    w AS (SELECT b, count(*) AS n_tokens, count(DISTINCT word) AS n_words FROM t GROUP BY b)
+    SELECT epoch_ms(n.b) AS ms, n_lines, coalesce(n_tokens, 0), coalesce(n_words, 0) FROM n LEFT JOIN w USING (b)"""
+    exact = {r[0]: r[1:] for r in duck(tables).execute(sql).fetchall()}
+    got = streams.stream_batch_distinct_words_approx(spark, tables).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        lines, tokens, words = exact[int(r.batch_time.timestamp() * 1000)]
+        assert (r.n_lines, r.n_tokens) == (lines, tokens)
+        if words < 100:
+            assert r.n_words_est == words, (r.batch_time, r.n_words_est, words)
+        else:
+            assert abs(r.n_words_est - words) <= 0.05 * words, (r.batch_time, r.n_words_est, words)

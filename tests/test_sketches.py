@@ -38,5 +38,5 @@ def test_approx_distinct_within_bound(spark):
     df = spark.createDataFrame([(f"w{i % 30000}",) for i in range(90000)] + [("",)], "word STRING")
     est = sketches.approx_distinct(df, "word").first().n_words_est
     assert abs(est - 30001) <= 0.05 * 30001
-    small = spark.createDataFrame([(f"s{i}",) for i in range(99)], "word STRING")
+    small = spark.createDataFrame([(f"s{i}",) for i in range(98)] + [("",), ("",)], "word STRING")
     assert sketches.approx_distinct(small, "word").first().n_words_est == 99
