@@ -82,6 +82,11 @@ def summary_report_lines(summary: DataFrame, group: str = "list_id") -> DataFram
     return summary.select(group, F.posexplode(lines).alias("line_no", "value"))
 
 
+def number_report_lines(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per integer list, the five summary report lines: ``list_id, line_no, value``."""
+    return summary_report_lines(number_summary_by_list(spark, tables_dir, k))
+
+
 def integer_range_job(spark: SparkSession, lo: int = 100, hi: int = 1000, partitions: int = 7, report_path: str | None = None) -> DataFrame:
     """Summarize the integers ``lo..hi`` and optionally write the five report lines."""
     values = int_range(spark, lo, hi, partitions).select(F.lit(0).alias("g"), F.col("value").alias("pos"), "value")

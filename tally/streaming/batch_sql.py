@@ -16,13 +16,13 @@ distributed job however many batches the micro-batch holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.tokens import space_tokens
 from tally.streaming.history import batch_lines
-from tally.streaming.writes import overwrite_batch
+from tally.streaming.writes import overwrite_batch, preview
 
 WORD_TOTALS_SQL = "SELECT word, COUNT(*) AS total FROM words GROUP BY word"
 
@@ -50,20 +50,6 @@ def run_batch_sql(tokens: DataFrame, sql: str, relation: str = "words", tag: str
     return session.sql(per_batch_sql(sql, tokens_view, batches_view, relation))
 
 
-def preview(results: DataFrame, rows: int) -> None:
-    """Print the first ``rows`` result rows of each batch under its batch time."""
-    order = [c for c in results.columns if c != "batch_time"][:1] or ["batch_time"]
-    head = results.withColumn("_n", F.row_number().over(Window.partitionBy("batch_time").orderBy(*order))).where(
-        F.col("_n") <= rows
-    )
-    current = None
-    for r in head.orderBy("batch_time", "_n").collect():
-        if r["batch_time"] != current:
-            current = r["batch_time"]
-            print(f"-------------------------------------------\nBatch time: {current}\n-------------------------------------------")
-        print(", ".join(f"{c}={r[c]}" for c in results.columns if c != "batch_time"))
-
-
 def start_batch_sql(
     stream: DataFrame,
     output: str,

@@ -27,7 +27,7 @@ from tally.operators.layout import spread
 from tally.operators.ranking import top_k_per_group
 from tally.operators.words import count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
-from tally.streaming.writes import overwrite_batch
+from tally.streaming.writes import overwrite_batch, preview
 
 HISTORY_SCHEMA = "batch_time_ms BIGINT, word STRING, cnt BIGINT, batch_id BIGINT"
 BATCHES_SCHEMA = "batch_time_ms BIGINT, n_lines BIGINT, n_tokens BIGINT, sketch BINARY, batch_id BIGINT"
@@ -111,8 +111,13 @@ def start_word_history(
     text_output: str | None = None,
     trigger: dict | None = None,
     lg_k: int = DEFAULT_LG_K,
+    show_rows: int = 0,
 ) -> StreamingQuery:
-    """Start the per-batch word-count stream (see the module docstring)."""
+    """Start the per-batch word-count stream (see the module docstring).
+
+    With ``show_rows`` set, the first rows of each arrival batch's counts are
+    also printed to the console as the batch completes.
+    """
     history, batches = f"{output}/history", f"{output}/batches"
 
     def write(micro: DataFrame, batch_id: int) -> None:
@@ -122,6 +127,9 @@ def start_word_history(
         overwrite_batch(summarize_batch(micro, lg_k).coalesce(1), batches, batch_id)
         if text_output:
             render_minutes(output, counts, batch_id, text_output)
+        if show_rows:
+            shown = counts.select(F.timestamp_millis("batch_time_ms").alias("batch_time"), "word", "cnt")
+            preview(shown, show_rows, [F.desc("cnt"), F.asc("word")])
         counts.unpersist()
         micro.unpersist()
 

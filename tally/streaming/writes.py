@@ -35,3 +35,24 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def preview(results: DataFrame, rows: int, order: list | None = None) -> None:
+    """Print the first ``rows`` result rows of each arrival batch under its batch time.
+
+    ``results`` has a ``batch_time`` column; at most ``rows`` rows per batch are
+    brought to the driver.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    cols = [c for c in results.columns if c != "batch_time"]
+    ranked = results.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("batch_time").orderBy(*(order or cols[:1] or ["batch_time"])))
+    )
+    current = None
+    for r in ranked.where(F.col("_n") <= rows).orderBy("batch_time", "_n").collect():
+        if r["batch_time"] != current:
+            current = r["batch_time"]
+            print(f"-------------------------------------------\nBatch time: {current}\n-------------------------------------------")
+        print(", ".join(f"{c}={r[c]}" for c in cols))

@@ -117,3 +117,18 @@ def test_layout_report_lines(spark):
         "Partition 3 is:[7, 8]",
         "Partition 4 is:[9, 10, 11]",
     ]
+
+
+def test_number_report_lines_follow_the_summary(spark, tables):
+    summary = {r.list_id: r for r in plans.number_summary_by_list(spark, tables).collect()}
+    lines = {}
+    for r in plans.number_report_lines(spark, tables).collect():
+        lines.setdefault(r.list_id, {})[r.line_no] = r.value
+    assert set(lines) == set(summary)
+    for list_id, s in summary.items():
+        got = lines[list_id]
+        assert sorted(got) == [0, 1, 2, 3, 4]
+        assert got[0] == "head 5 elements are:[" + ", ".join(map(str, s.first5)) + "]"
+        assert got[1] == ("sum is:%d" % s.total if s.total is not None else "sum is:null")
+        assert got[3] == f"count of even number is:{s.n_even}"
+        assert got[4] == "head 5 of even number is:[" + ", ".join(map(str, s.first5_even)) + "]"

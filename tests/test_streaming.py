@@ -59,7 +59,7 @@ def test_history_text_and_batch_stats_survive_restart_and_replay(spark, scratch)
     run_to_end(history.start_word_history(stream(spark, landing), out, ck, text))
     land(landing, 2)
     land(landing, 3)
-    run_to_end(history.start_word_history(stream(spark, landing), out, ck, text))
+    run_to_end(history.start_word_history(stream(spark, landing), out, ck, text, show_rows=10))
     drop_last_commit(ck)
     run_to_end(history.start_word_history(stream(spark, landing), out, ck, text))
 
