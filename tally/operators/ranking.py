@@ -39,6 +39,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "rank") ->
     combined centrally.  ``order`` must be a total order for positions to be
     deterministic.
     """
+    from tally.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -132,3 +132,11 @@ def test_number_report_lines_follow_the_summary(spark, tables):
         assert got[1] == ("sum is:%d" % s.total if s.total is not None else "sum is:null")
         assert got[3] == f"count of even number is:{s.n_even}"
         assert got[4] == "head 5 of even number is:[" + ", ".join(map(str, s.first5_even)) + "]"
+
+
+def test_spread_only_splits_under_partitioned_inputs(spark):
+    one = spark.range(0, 1000, 1, 1)
+    spread = layout.spread(one, 4)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 1000
+    many = spark.range(0, 1000, 1, 6)
+    assert layout.spread(many, 4) is many
