@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.functions.tokens import space_tokens
 from tally.streaming.history import batch_lines
-from tally.streaming.writes import overwrite_batch
+from tally.streaming.writes import claim_output, overwrite_batch
 
 # The state function runs in Python tasks; ship it by value so executors need
 # no installed copy of this package.
@@ -87,6 +87,7 @@ def running_ranges(stream: DataFrame) -> DataFrame:
 
 def start_running_totals(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the stateful stream; each micro-batch's ranges go to ``output``."""
+    claim_output(stream.sparkSession, output, checkpoint)
 
     def write(ranges: DataFrame, batch_id: int) -> None:
         overwrite_batch(ranges, output, batch_id)

@@ -11,6 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie a batch-keyed output folder to the checkpoint that numbers its batches.
+
+    Micro-batch ids restart with a new checkpoint, so a second checkpoint would
+    overwrite earlier batches of the same folder; that is refused.  The marker
+    lives in ``<output>/_owner``, which Spark's readers skip.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    marker = f"{output}/_owner"
+    try:
+        rows = spark.read.schema("value STRING").text(marker).collect()
+    except AnalysisException:
+        rows = []
+    if not rows:
+        spark.createDataFrame([(checkpoint,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
+    elif rows[0][0] != checkpoint:
+        raise ValueError(f"output {output} belongs to checkpoint {rows[0][0]}, not {checkpoint}")
+
+
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Write one micro-batch's rows under ``path``, replacing any earlier attempt."""
     from pyspark.sql import functions as F

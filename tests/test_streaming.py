@@ -159,3 +159,14 @@ def test_partition_writer_one_client_per_partition(spark, scratch):
 def test_socket_source_is_declared_without_connecting(spark):
     df = read_socket_lines(spark, "localhost", 9999)
     assert df.isStreaming and df.columns == ["arrived_at", "value"]
+
+
+def test_output_refuses_a_second_checkpoint(spark, scratch):
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    land(landing, 0)
+    run_to_end(history.start_word_history(stream(spark, landing), out, os.path.join(scratch, "ck1")))
+    try:
+        history.start_word_history(stream(spark, landing), out, os.path.join(scratch, "ck2"))
+        raise AssertionError("a second checkpoint must be refused")
+    except ValueError:
+        pass
