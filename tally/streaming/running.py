@@ -85,16 +85,34 @@ def running_ranges(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_running_totals(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the stateful stream; each micro-batch's ranges go to ``output``."""
-    claim_output(stream.sparkSession, output, checkpoint)
+def start_running_totals(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start the stateful stream; each micro-batch's ranges go to ``output``.
+
+    The state is split into ``state_partitions`` parts (default: the cluster's
+    default parallelism).  The count is fixed when the query first starts and
+    is kept in its checkpoint, so later restarts reuse it whatever is passed.
+    """
+    spark = stream.sparkSession
+    claim_output(spark, output, checkpoint)
 
     def write(ranges: DataFrame, batch_id: int) -> None:
         overwrite_batch(ranges, output, batch_id)
 
     writer = running_ranges(stream).writeStream.outputMode("append").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _stored(spark: SparkSession, output: str) -> DataFrame:
