@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.sinks.text import write_lines
@@ -11,22 +11,16 @@ from tally.sinks.text import write_lines
 def header_and_rows(header: list[DataFrame], rows: DataFrame) -> DataFrame:
     """Report lines in order: each header line, then ``rows``.
 
-    Every input has ``value`` (the text) and ``ord`` (its order); the result is
-    ``line_no, value``.  Reports are top-k sized, so they are ordered in one
-    partition.
+    Every input has ``value`` (the text) and ``ord`` (its order within the
+    input); the result is ``line_no, value``.  Reports are top-k sized, so they
+    are numbered in one partition.
     """
-    parts = [h.select(F.lit(-len(header) + i).alias("grp"), "ord", "value") for i, h in enumerate(header)]
+    parts = [h.select(F.lit(i - len(header)).alias("grp"), "ord", "value") for i, h in enumerate(header)]
     parts.append(rows.select(F.lit(0).alias("grp"), "ord", "value"))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.row_number().over(_order()).alias("line_no"), "value")
-
-
-def _order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("grp", "ord")
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(F.row_number().over(Window.orderBy("grp", "ord")).alias("line_no"), "value")
 
 
 def write_report(lines: DataFrame, path: str) -> None:
