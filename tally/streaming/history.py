@@ -127,7 +127,7 @@ def start_word_history(
         micro = spread(micro).persist()
         counts = count_batch(micro).persist()
         overwrite_batch(counts.sortWithinPartitions("batch_time_ms", "word"), history, batch_id)
-        overwrite_batch(summarize_batch(micro, lg_k).coalesce(1), batches, batch_id)
+        overwrite_batch(summarize_batch(micro, lg_k), batches, batch_id)
         if text_output:
             render_minutes(output, counts, batch_id, text_output)
         if show_rows:
