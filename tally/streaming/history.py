@@ -174,6 +174,36 @@ def read_batch_text(spark: SparkSession, text_output: str) -> DataFrame:
     )
 
 
+def compact_history(spark: SparkSession, output: str, into: str) -> None:
+    """Fold a stream's per-micro-batch history and batch index into ``into``.
+
+    A long run adds one folder per micro-batch; the compacted copy holds one
+    row per (minute, word) and one index row per minute (sketches merged, not
+    re-estimated), stored under the last micro-batch id.  Readers give the same
+    results on both folders.  ``into`` must be new; start later streams on it
+    with a fresh checkpoint.
+    """
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{output}/history")
+    last = stored.select(F.max("batch_id")).scalar()
+    folded = stored.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
+    (
+        folded.withColumn("batch_id", last)
+        .sortWithinPartitions("batch_time_ms", "word")
+        .write.mode("errorifexists")
+        .partitionBy("batch_id")
+        .parquet(f"{into}/history")
+    )
+    index = spark.read.schema(BATCHES_SCHEMA).parquet(f"{output}/batches")
+    merged = index.groupBy("batch_time_ms").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.hll_union_agg("sketch", True).alias("sketch"),
+    )
+    merged.withColumn("batch_id", index.select(F.max("batch_id")).scalar()).write.mode("errorifexists").partitionBy(
+        "batch_id"
+    ).parquet(f"{into}/batches")
+
+
 def history_wide(history: DataFrame) -> DataFrame:
     """One row per minute: ``batch_time_ms, counts`` (map word -> count)."""
     return history.groupBy("batch_time_ms").agg(

@@ -170,3 +170,14 @@ def test_output_refuses_a_second_checkpoint(spark, scratch):
         raise AssertionError("a second checkpoint must be refused")
     except ValueError:
         pass
+
+
+def test_compacted_history_reads_the_same(spark, scratch):
+    landing, out, ck, packed = (os.path.join(scratch, n) for n in ("in", "out", "ck", "packed"))
+    for i in range(4):
+        land(landing, i)
+    run_to_end(history.start_word_history(stream(spark, landing), out, ck))
+    history.compact_history(spark, out, packed)
+    assert sorted(history.read_history(spark, packed).collect()) == sorted(history.read_history(spark, out).collect())
+    assert sorted(history.read_batch_stats(spark, packed).collect()) == sorted(history.read_batch_stats(spark, out).collect())
+    assert len([n for n in os.listdir(os.path.join(packed, "history")) if n.startswith("batch_id=")]) == 1
