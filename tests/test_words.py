@@ -76,6 +76,22 @@ def test_ranked_counts_are_dense_and_ordered(spark):
     assert got == {w: expected[w] for w in got} and len(got) == 500
 
 
+def test_ranked_counts_across_many_partitions(spark):
+    rows = [(f"w{i:04d}", (i * 7919) % 29) for i in range(3000)]
+    counts = spark.createDataFrame(rows, "word STRING, cnt BIGINT")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ranked = W.ranked_counts(counts)
+        assert ranked.rdd.getNumPartitions() > 1
+        got = {r.word: r.rank for r in ranked.collect()}
+    finally:
+        spark.conf.set(key, before)
+    expected = {w: i + 1 for i, (c, w) in enumerate(sorted((-c, w) for w, c in rows))}
+    assert got == expected
+
+
 def test_word_count_job_reads_text_and_writes_report(spark, scratch):
     src = os.path.join(scratch, "in.txt")
     with open(src, "w", encoding="utf-8") as f:
