@@ -102,3 +102,36 @@ def test_six_decimal_ties_round_away_from_zero(spark):
     df = spark.createDataFrame([(1, 2_000_000), (-1, 2_000_000), (2, 3), (0, 5)], "s BIGINT, n BIGINT")
     got = [r.t for r in df.select(fixed6(F.col("s"), F.col("n")).alias("t")).collect()]
     assert got == ["0.000001", "-0.000001", "0.666667", "0.000000"]
+
+
+def test_log_status_job_writes_report(spark, scratch):
+    src = os.path.join(scratch, "access.log")
+    # Made-up log lines for the test.
+    with open(src, "w", encoding="utf-8") as f:
+        f.write("200,/a\n400,/b\n404,/c\n200\n500,/d,x")
+    report = os.path.join(scratch, "report")
+    counts = log_jobs.log_status_job(spark, src, report).first()
+    assert (counts.total, counts.n_400, counts.n_200) == (5, 1, 2)
+    assert [r.value for r in spark.read.text(report).collect()] == ["Total:5", "400:1", "200:2"]
+
+
+def test_log_status_job_fails_on_header(spark, scratch):
+    src = os.path.join(scratch, "access.log")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write("status,path\n200,/a\n")
+    with pytest.raises(Exception):
+        log_jobs.log_status_job(spark, src, os.path.join(scratch, "report"))
+
+
+def test_measure_stats_job_writes_report(spark, scratch):
+    src = os.path.join(scratch, "input.txt")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write("\n".join(MEASURES))
+    report = os.path.join(scratch, "report")
+    stats = {r.id: r.max_y for r in measure_jobs.measure_stats_job(spark, src, report).collect()}
+    assert stats == {1: 5600, 2: 5800, 3: 6900}
+    assert [r.value for r in spark.read.text(report).collect()] == [
+        "ID 1, max(y)=5600, min(z)=5, avg(x)=25.000000",
+        "ID 2, max(y)=5800, min(z)=7, avg(x)=34.333333",
+        "ID 3, max(y)=6900, min(z)=5, avg(x)=24.000000",
+    ]
