@@ -217,19 +217,20 @@ def stopword_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_size_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file path: lines, space tokens, distinct space tokens."""
+    """Per file path: lines, space tokens, distinct space tokens.
+
+    One pass: ``posexplode_outer`` gives every line exactly one row at
+    position 0 (or a null position when the line has no token), so lines,
+    tokens and distinct words come from a single aggregation.
+    """
     from tally.functions.tokens import space_tokens as split
 
     lines = _lines(spark, tables_dir, "path", "value")
-    per_line = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.size(split(F.col("value")))).cast("bigint").alias("n_tokens"),
-    )
-    distinct = lines.select("path", F.explode(split(F.col("value"))).alias("word")).groupBy("path").agg(
-        F.count_distinct("word").alias("n_words")
-    )
-    return per_line.join(distinct, "path", "left").select(
-        "path", "n_lines", "n_tokens", F.coalesce("n_words", F.lit(0)).alias("n_words")
+    tokens = lines.select("path", F.posexplode_outer(split(F.col("value"))).alias("pos", "word"))
+    return tokens.groupBy("path").agg(
+        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_lines"),
+        F.count("word").alias("n_tokens"),
+        F.count_distinct("word").alias("n_words"),
     )
 
 
