@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.tokens import clean_tokens, space_tokens
-from tally.operators.ranking import top_k, top_k_per_group
+from tally.operators.ranking import global_positions, top_k, top_k_per_group
 
 # A stop-word list above this many distinct entries is joined with a shuffle
 # instead of being copied to every task.
@@ -123,8 +123,6 @@ def token_audit(flagged: DataFrame) -> DataFrame:
 
 def ranked_counts(counts: DataFrame) -> DataFrame:
     """All word counts with their 1-based position in count order: ``word, cnt, rank``."""
-    from tally.operators.ranking import global_positions
-
     return global_positions(counts, count_order(), "rank").select("word", "cnt", "rank")
 
 

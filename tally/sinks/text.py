@@ -6,7 +6,7 @@ and with LF as the only line separator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,7 +28,7 @@ def write_pairs(df: DataFrame, key: str, value: str, path: str) -> None:
     write_lines(pair_lines(df, key, value), path, mode="errorifexists")
 
 
-def read_pairs(spark, path: str, key: str = "key", value: str = "value") -> DataFrame:
+def read_pairs(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
     """Read ``(key,value)`` lines back, splitting at the last comma."""
     raw = spark.read.schema("line STRING").option("lineSep", "\n").text(path)
     body = F.expr("substring(line, 2, length(line) - 2)")
@@ -37,8 +37,3 @@ def read_pairs(spark, path: str, key: str = "key", value: str = "value") -> Data
         F.substring(body, F.lit(1), cut).alias(key),
         F.substring(body, cut + 2, F.lit(1 << 30)).alias(value),
     )
-
-
-def report(template: str, *cols: Column | str) -> Column:
-    """One rendered report line per row (``printf``-style template)."""
-    return F.format_string(template, *cols)
