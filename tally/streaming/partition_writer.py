@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import uuid
 from collections.abc import Callable
 
 from pyspark import TaskContext, cloudpickle
@@ -37,13 +38,18 @@ def local_path(path: str) -> str:
 
 
 class JsonLinesClient:
-    """Store client writing ``<folder>/batch_id=<b>/part-<p>.jsonl`` (replaced on replay)."""
+    """Store client writing ``<folder>/batch_id=<b>/part-<p>.jsonl`` (replaced on replay).
+
+    Each attempt writes its own hidden temporary file and renames it into
+    place on close, so a retried or speculative task never mixes rows with
+    another attempt.
+    """
 
     def __init__(self, folder: str, batch_id: int, partition_id: int):
         target = os.path.join(local_path(folder), f"batch_id={batch_id}")
         os.makedirs(target, exist_ok=True)
         self.path = os.path.join(target, f"part-{partition_id:05d}.jsonl")
-        self._tmp = os.path.join(target, f".part-{partition_id:05d}.jsonl.tmp")
+        self._tmp = os.path.join(target, f".part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl.tmp")
         self._out = open(self._tmp, "w", encoding="utf-8")
 
     def write(self, batch_time_ms: int, word: str, cnt: int) -> None:
