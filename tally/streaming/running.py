@@ -9,9 +9,11 @@ minute's occurrences reach: ``first_total .. last_total``.  That one row per
 * per occurrence - the totals ``first_total..last_total``, one row each, all
   labelled with the minute (``read_running_counts``);
 * per update - the new cumulative total ``last_total`` of every word that
-  occurred in the minute (``read_update_counts``); the same totals are also
-  available without Python state from the per-minute history
-  (``tally.streaming.history.cumulative_counts``).
+  occurred in the minute (``read_update_counts``).
+
+``read_state_totals`` reads the current total of every word straight from
+the state store.  The per-minute totals can also be computed without Python
+state from the per-minute history (``tally.streaming.history.cumulative_counts``).
 
 A word's rows reach the state function in Arrow chunks, so a very frequent
 word is counted chunk by chunk without holding its occurrences in memory.
@@ -129,6 +131,16 @@ def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def read_state_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The latest committed per-word totals, read from the query's state store.
+
+    This is the current snapshot of every word seen so far, without replaying
+    any output; it reads the state of the last committed micro-batch.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.word").alias("word"), F.col("value.groupState.total").alias("total"))
+
+
 def read_update_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per minute and word that occurred in it: ``batch_time, word, total`` so far.
 

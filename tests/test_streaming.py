@@ -101,6 +101,8 @@ def test_running_totals_per_occurrence_and_per_update(spark, scratch):
     assert occ == sorted([(MS[0], "a", 1), (MS[0], "a", 2), (MS[0], "b", 1), (MS[1], "b", 2), (MS[1], "c", 1), (MS[3], "a", 3)])
     upd = sorted((as_ms(r.batch_time), r.word, r.total) for r in running.read_update_counts(spark, out).collect())
     assert upd == sorted([(MS[0], "a", 2), (MS[0], "b", 1), (MS[1], "b", 2), (MS[1], "c", 1), (MS[3], "a", 3)])
+    state = {r.word: r.total for r in running.read_state_totals(spark, ck).collect()}
+    assert state == {"a": 3, "b": 2, "c": 1}
 
 
 def test_running_totals_in_one_micro_batch(spark, scratch):
