@@ -183,3 +183,18 @@ def test_compacted_history_reads_the_same(spark, scratch):
     assert sorted(history.read_history(spark, packed).collect()) == sorted(history.read_history(spark, out).collect())
     assert sorted(history.read_batch_stats(spark, packed).collect()) == sorted(history.read_batch_stats(spark, out).collect())
     assert len([n for n in os.listdir(os.path.join(packed, "history")) if n.startswith("batch_id=")]) == 1
+
+
+def test_processing_time_trigger_picks_up_new_files(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    land(landing, 0)
+    query = history.start_word_history(stream(spark, landing), out, ck, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land(landing, 1)
+        land(landing, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.batch_time_ms, r.word): r.cnt for r in history.read_history(spark, out).collect()}
+    assert got == {k: v for k, v in PER_BATCH.items()}
