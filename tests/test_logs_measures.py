@@ -135,3 +135,29 @@ def test_measure_stats_job_writes_report(spark, scratch):
         "ID 2, max(y)=5800, min(z)=7, avg(x)=34.333333",
         "ID 3, max(y)=6900, min(z)=5, avg(x)=24.000000",
     ]
+
+
+def reference_int(text, bits):
+    """Optional sign then ASCII digits, within the signed range of ``bits``."""
+    body = text[1:] if text[:1] in "+-" else text
+    if not body or any(ch not in "0123456789" for ch in body):
+        return None
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+FIELDS = st.one_of(
+    st.text(alphabet="+-0123456789 .x\t", max_size=12),
+    st.sampled_from(["2147483647", "2147483648", "-2147483648", "-2147483649", "9223372036854775807",
+                     "9223372036854775808", "+0", "-0", "007", "٢٠٠"]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(FIELDS, min_size=1, max_size=40))
+def test_strict_integers_match_reference(spark, fields):
+    from tally.functions.parsing import strict_int
+
+    df = spark.createDataFrame([(f,) for f in fields], "f STRING")
+    rows = df.select(strict_int(F.col("f"), "int").alias("i"), strict_int(F.col("f"), "bigint").alias("b")).collect()
+    assert [(r.i, r.b) for r in rows] == [(reference_int(f, 32), reference_int(f, 64)) for f in fields]
