@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.tokens import space_tokens
 from tally.streaming.history import batch_lines
-from tally.streaming.writes import claim_output, overwrite_batch, preview
+from tally.streaming.writes import check_owner, overwrite_batch, preview
 
 WORD_TOTALS_SQL = "SELECT word, COUNT(*) AS total FROM words GROUP BY word"
 
@@ -59,12 +59,12 @@ def start_batch_sql(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a stream that runs ``sql`` per arrival batch, stores and previews the results."""
-    claim_output(stream.sparkSession, output, checkpoint)
+    check_owner(stream.sparkSession, output, checkpoint)
 
     def write(micro: DataFrame, batch_id: int) -> None:
         tokens = micro.select("batch_time_ms", F.explode(space_tokens(F.col("value"))).alias("word"))
         results = run_batch_sql(tokens, sql, tag=str(batch_id)).persist()
-        overwrite_batch(results, output, batch_id)
+        overwrite_batch(results, output, batch_id, owner=checkpoint)
         if show_rows:
             preview(results, show_rows)
         results.unpersist()

@@ -27,7 +27,7 @@ from tally.operators.layout import spread
 from tally.operators.ranking import top_k_per_group
 from tally.operators.words import count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
-from tally.streaming.writes import claim_output, overwrite_batch, preview
+from tally.streaming.writes import check_owner, overwrite_batch, preview
 
 HISTORY_SCHEMA = "batch_time_ms BIGINT, word STRING, cnt BIGINT, batch_id BIGINT"
 BATCHES_SCHEMA = "batch_time_ms BIGINT, n_lines BIGINT, n_tokens BIGINT, sketch BINARY, batch_id BIGINT"
@@ -119,15 +119,13 @@ def start_word_history(
     also printed to the console as the batch completes.
     """
     history, batches = f"{output}/history", f"{output}/batches"
-    claim_output(stream.sparkSession, output, checkpoint)
-    if text_output:
-        claim_output(stream.sparkSession, text_output, checkpoint)
+    check_owner(stream.sparkSession, batches, checkpoint)
 
     def write(micro: DataFrame, batch_id: int) -> None:
         micro = spread(micro).persist()
         counts = count_batch(micro).persist()
         overwrite_batch(counts.sortWithinPartitions("batch_time_ms", "word"), history, batch_id)
-        overwrite_batch(summarize_batch(micro, lg_k), batches, batch_id)
+        overwrite_batch(summarize_batch(micro, lg_k), batches, batch_id, owner=checkpoint)
         if text_output:
             render_minutes(output, counts, batch_id, text_output)
         if show_rows:

@@ -35,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.functions.tokens import space_tokens
 from tally.streaming.history import batch_lines
-from tally.streaming.writes import claim_output, overwrite_batch
+from tally.streaming.writes import check_owner, overwrite_batch
 
 # The state function runs in Python tasks; ship it by value so executors need
 # no installed copy of this package.
@@ -101,10 +101,10 @@ def start_running_totals(
     is kept in its checkpoint, so later restarts reuse it whatever is passed.
     """
     spark = stream.sparkSession
-    claim_output(spark, output, checkpoint)
+    check_owner(spark, output, checkpoint)
 
     def write(ranges: DataFrame, batch_id: int) -> None:
-        overwrite_batch(ranges, output, batch_id)
+        overwrite_batch(ranges, output, batch_id, owner=checkpoint)
 
     writer = running_ranges(stream).writeStream.outputMode("append").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))

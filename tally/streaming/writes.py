@@ -11,30 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Tie a batch-keyed output folder to the checkpoint that numbers its batches.
+def check_owner(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Refuse to add batches of ``checkpoint`` to an output written under another one.
 
     Micro-batch ids restart with a new checkpoint, so a second checkpoint would
-    overwrite earlier batches of the same folder; that is refused.  The marker
-    lives in ``<output>/_owner``, which Spark's readers skip.
+    overwrite earlier batches of the same folder.  Every stored batch carries
+    its checkpoint in an ``owner`` column; a new output has nothing to check,
+    and a restarted one reads only that column.
     """
     from pyspark.sql.utils import AnalysisException
 
-    marker = f"{output}/_owner"
     try:
-        rows = spark.read.schema("value STRING").text(marker).collect()
+        owners = spark.read.schema("owner STRING").parquet(path).select("owner").distinct().limit(3).collect()
     except AnalysisException:
-        rows = []
-    if not rows:
-        spark.createDataFrame([(checkpoint,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
-    elif rows[0][0] != checkpoint:
-        raise ValueError(f"output {output} belongs to checkpoint {rows[0][0]}, not {checkpoint}")
-
-
-def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows under ``path``, replacing any earlier attempt."""
+        return
+    others = [r[0] for r in owners if r[0] is not None and r[0] != checkpoint]
+    if others:
+        raise ValueError(f"output {path} belongs to checkpoint {others[0]}, not {checkpoint}")
+
+
+def overwrite_batch(
+    df: DataFrame,
+    path: str,
+    batch_id: int,
+    partition_by: tuple[str, ...] = (),
+    fmt: str = "parquet",
+    owner: str | None = None,
+) -> None:
+    """Write one micro-batch's rows under ``path``, replacing any earlier attempt.
+
+    With ``owner`` set, rows also carry the checkpoint that numbered the batch
+    (see ``check_owner``).
+    """
     from pyspark.sql import functions as F
 
+    if owner is not None:
+        df = df.withColumn("owner", F.lit(owner))
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
