@@ -198,3 +198,41 @@ def test_processing_time_trigger_picks_up_new_files(spark, scratch):
         query.stop()
     got = {(r.batch_time_ms, r.word): r.cnt for r in history.read_history(spark, out).collect()}
     assert got == {k: v for k, v in PER_BATCH.items()}
+
+
+def land_rows(folder, name, rows, order):
+    """Write made-up stream rows ``(minute offset, seconds, value)`` as one Parquet file."""
+    os.makedirs(folder, exist_ok=True)
+    times = [T0 + dt.timedelta(minutes=m, seconds=s) for m, s, _ in rows]
+    table = pa.table(
+        {
+            "msg_id": pa.array(range(len(rows)), pa.int64()),
+            "source": ["sender:1"] * len(rows),
+            "seq": pa.array(range(len(rows)), pa.int64()),
+            "sent_at": pa.array(times, pa.timestamp("us", tz="UTC")),
+            "arrived_at": pa.array(times, pa.timestamp("us", tz="UTC")),
+            "value": [v for _, _, v in rows],
+        }
+    )
+    path = os.path.join(folder, name)
+    pq.write_table(table, path)
+    os.utime(path, (2_000_000 + order, 2_000_000 + order))
+
+
+def test_minute_split_across_micro_batches(spark, scratch):
+    landing, out, text, ck = (os.path.join(scratch, n) for n in ("in", "out", "text", "ck"))
+    run_out, run_ck = os.path.join(scratch, "run"), os.path.join(scratch, "run-ck")
+    land_rows(landing, "first.parquet", [(0, 10, "a b")], 0)
+    land_rows(landing, "second.parquet", [(0, 50, "a"), (1, 5, "c a")], 1)
+    run_to_end(history.start_word_history(stream(spark, landing), out, ck, text))
+    run_to_end(running.start_running_totals(stream(spark, landing), run_out, run_ck))
+
+    expected = {(MS[0], "a"): 2, (MS[0], "b"): 1, (MS[1], "c"): 1, (MS[1], "a"): 1}
+    assert {(r.batch_time_ms, r.word): r.cnt for r in history.read_batch_text(spark, text).collect()} == expected
+    assert {(r.batch_time_ms, r.word): r.cnt for r in history.read_history(spark, out).collect()} == expected
+    occ = sorted((as_ms(r.batch_time), r.word, r.total) for r in running.read_running_counts(spark, run_out).collect())
+    assert occ == sorted([(MS[0], "a", 1), (MS[0], "b", 1), (MS[0], "a", 2), (MS[1], "c", 1), (MS[1], "a", 3)])
+    upd = sorted((as_ms(r.batch_time), r.word, r.total) for r in running.read_update_counts(spark, run_out).collect())
+    assert upd == sorted([(MS[0], "a", 2), (MS[0], "b", 1), (MS[1], "c", 1), (MS[1], "a", 3)])
+    stats = {r.batch_time_ms: (r.n_lines, r.n_tokens, r.n_words_est) for r in history.read_batch_stats(spark, out).collect()}
+    assert stats == {MS[0]: (2, 3, 2), MS[1]: (1, 2, 2)}
