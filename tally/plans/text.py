@@ -76,6 +76,20 @@ def _content_word_summary(counts: DataFrame, k: int) -> DataFrame:
 
 # --- jobs over text files --------------------------------------------------------------------
 
+def _word_count_lines(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    header = counts.agg(F.format_string("%d", F.count(F.lit(1))).alias("value"), F.lit(0).alias("ord"))
+    rows = summary.select(F.format_string("%s:%d", "word", "cnt").alias("value"), F.col("rank").alias("ord"))
+    return header_and_rows([header], rows)
+
+
+def _content_word_lines(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    totals = _stop_totals(counts)
+    h1 = totals.select(F.format_string("Total words:%d", "total_words").alias("value"), F.lit(0).alias("ord"))
+    h2 = totals.select(F.format_string("Stop words:%d", "stop_words").alias("value"), F.lit(0).alias("ord"))
+    rows = summary.select(F.format_string("word: %s,count: %d", "word", "cnt").alias("value"), F.col("rank").alias("ord"))
+    return header_and_rows([h1, h2], rows)
+
+
 def word_count_job(spark: SparkSession, text_path: str, report_path: str | None = None, k: int = 5) -> DataFrame:
     """Count space tokens of a text file; report vocabulary size and top ``k``.
 
@@ -86,9 +100,7 @@ def word_count_job(spark: SparkSession, text_path: str, report_path: str | None
     counts = W.word_counts(W.words(read_lines(spark, text_path), "space"))
     summary = _word_count_summary(counts, k)
     if report_path:
-        header = counts.agg(F.format_string("%d", F.count(F.lit(1))).alias("value"), F.lit(0).alias("ord"))
-        rows = summary.select(F.format_string("%s:%d", "word", "cnt").alias("value"), F.col("rank").alias("ord"))
-        write_report(header_and_rows([header], rows), report_path)
+        write_report(_word_count_lines(counts, summary), report_path)
     return summary
 
 
@@ -101,11 +113,7 @@ def content_word_job(spark: SparkSession, stop_path: str, text_path: str, report
     counts = _stop_counts(read_lines(spark, text_path), read_stopword_file(spark, stop_path))
     summary = _content_word_summary(counts, k)
     if report_path:
-        totals = _stop_totals(counts)
-        h1 = totals.select(F.format_string("Total words:%d", "total_words").alias("value"), F.lit(0).alias("ord"))
-        h2 = totals.select(F.format_string("Stop words:%d", "stop_words").alias("value"), F.lit(0).alias("ord"))
-        rows = summary.select(F.format_string("word: %s,count: %d", "word", "cnt").alias("value"), F.col("rank").alias("ord"))
-        write_report(header_and_rows([h1, h2], rows), report_path)
+        write_report(_content_word_lines(counts, summary), report_path)
     return summary
 
 
@@ -121,6 +129,18 @@ def content_word_report(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return content_word_summary(_lines(spark, tables_dir, "value"), _stop(spark, tables_dir), k)
 
 
+def word_count_report_lines(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The word-count report as ordered text: ``line_no, value``."""
+    counts = W.word_counts(W.words(_lines(spark, tables_dir, "value"), "space"))
+    return _word_count_lines(counts, _word_count_summary(counts, k))
+
+
+def content_word_report_lines(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The stop-word report as ordered text: ``line_no, value``."""
+    counts = _stop_counts(_lines(spark, tables_dir, "value"), _stop(spark, tables_dir))
+    return _content_word_lines(counts, _content_word_summary(counts, k))
+
+
 def top_content_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent clean tokens that are not stop words."""
     kept = W.remove_stopwords(W.words(_lines(spark, tables_dir, "value"), "clean"), _stop(spark, tables_dir))
@@ -339,3 +359,17 @@ l AS (SELECT path, count(*) AS n_lines FROM text_lines GROUP BY path),
 t AS (SELECT path, count(*) AS n_tokens, count(DISTINCT word) AS n_words FROM space_tok GROUP BY path)
 SELECT l.path, n_lines, coalesce(n_tokens, 0) AS n_tokens, coalesce(n_words, 0) AS n_words
 FROM l LEFT JOIN t USING (path)"""
+
+WORD_COUNT_REPORT_LINES_SQL = f"""WITH {SPACE_TOKENS_CTE},
+c AS (SELECT word, count(*) AS cnt FROM space_tok GROUP BY word),
+t AS (SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rank FROM c ORDER BY cnt DESC, word LIMIT 5)
+SELECT 1 AS line_no, CAST((SELECT count(*) FROM c) AS VARCHAR) AS value
+UNION ALL SELECT CAST(rank + 1 AS INTEGER), word || ':' || cnt FROM t"""
+
+CONTENT_WORD_REPORT_LINES_SQL = f"""WITH {CLEAN_TOKENS_CTE},
+f AS (SELECT word, word IN (SELECT word FROM stop) AS is_stop FROM clean_tok),
+c AS (SELECT word, count(*) AS cnt FROM f WHERE NOT is_stop GROUP BY word),
+t AS (SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rank FROM c ORDER BY cnt DESC, word LIMIT 10)
+SELECT 1 AS line_no, 'Total words:' || (SELECT count(*) FROM f) AS value
+UNION ALL SELECT 2, 'Stop words:' || (SELECT count(*) FILTER (WHERE is_stop) FROM f)
+UNION ALL SELECT CAST(rank + 2 AS INTEGER), 'word: ' || word || ',count: ' || cnt FROM t"""

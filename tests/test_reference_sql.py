@@ -12,6 +12,8 @@ from tally.plans import logs, measures, numbers, streams, text
 BATCH = {
     "word_count_report": (text.word_count_report, text.WORD_COUNT_REPORT_SQL),
     "content_word_report": (text.content_word_report, text.CONTENT_WORD_REPORT_SQL),
+    "word_count_report_lines": (text.word_count_report_lines, text.WORD_COUNT_REPORT_LINES_SQL),
+    "content_word_report_lines": (text.content_word_report_lines, text.CONTENT_WORD_REPORT_LINES_SQL),
     "top_content_words": (text.top_content_words, text.TOP_CONTENT_WORDS_SQL),
     "word_counts_by_file": (text.word_counts_by_file, text.WORD_COUNTS_BY_FILE_SQL),
     "top_words_by_file": (text.top_words_by_file, text.TOP_WORDS_BY_FILE_SQL),

@@ -121,3 +121,14 @@ def test_report_folder_must_be_new(spark, scratch):
         f.write("x\n")
     with pytest.raises(Exception):
         text.word_count_job(spark, src, scratch, k=1)
+
+
+def test_report_lines_follow_the_summaries(spark, tables):
+    summary = text.word_count_report(spark, tables).orderBy("rank").collect()
+    lines = [r.value for r in text.word_count_report_lines(spark, tables).orderBy("line_no").collect()]
+    assert lines == [str(summary[0].n_distinct)] + [f"{r.word}:{r.cnt}" for r in summary]
+    content = text.content_word_report(spark, tables).orderBy("rank").collect()
+    lines = [r.value for r in text.content_word_report_lines(spark, tables).orderBy("line_no").collect()]
+    assert lines == [f"Total words:{content[0].total_words}", f"Stop words:{content[0].stop_words}"] + [
+        f"word: {r.word},count: {r.cnt}" for r in content
+    ]
