@@ -25,11 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.tokens import space_tokens
 from tally.operators.layout import spread
 from tally.operators.ranking import top_k_per_group
-from tally.operators.words import count_order
+from tally.operators.words import bounded_broadcast, count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
 from tally.streaming.writes import check_owner, overwrite_batch, preview
 
 HISTORY_SCHEMA = "batch_time_ms BIGINT, word STRING, cnt BIGINT, batch_id BIGINT"
+# A list of minutes is broadcast to joins only up to this many rows (about ten
+# years of minutes); a longer list is joined with a shuffle.
+MINUTES_BROADCAST_MAX_ROWS = 5_000_000
 BATCHES_SCHEMA = "batch_time_ms BIGINT, n_lines BIGINT, n_tokens BIGINT, sketch BINARY, batch_id BIGINT"
 DEFAULT_LG_K = 14
 
@@ -76,11 +79,11 @@ def render_minutes(output: str, counts: DataFrame, batch_id: int, text_output: s
     folders are read and added.
     """
     spark = counts.sparkSession
-    minutes = counts.select("batch_time_ms").distinct()
+    minutes = bounded_broadcast(counts.select("batch_time_ms").distinct(), MINUTES_BROADCAST_MAX_ROWS)
     index = spark.read.schema(BATCHES_SCHEMA).parquet(f"{output}/batches")
     earlier = (
         index.where(F.col("batch_id") != batch_id)
-        .join(F.broadcast(minutes), "batch_time_ms", "left_semi")
+        .join(minutes, "batch_time_ms", "left_semi")
         .select("batch_id")
         .distinct()
         .collect()
@@ -88,9 +91,7 @@ def render_minutes(output: str, counts: DataFrame, batch_id: int, text_output: s
     parts = counts.select("batch_time_ms", "word", "cnt")
     if earlier:
         stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{output}/history")
-        prior = stored.where(F.col("batch_id").isin([r[0] for r in earlier])).join(
-            F.broadcast(minutes), "batch_time_ms", "left_semi"
-        )
+        prior = stored.where(F.col("batch_id").isin([r[0] for r in earlier])).join(minutes, "batch_time_ms", "left_semi")
         parts = parts.unionByName(prior.select("batch_time_ms", "word", "cnt"))
     totals = parts.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
     text = totals.select("batch_time_ms", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
@@ -238,7 +239,7 @@ def word_snapshots(history: DataFrame, batches: DataFrame) -> DataFrame:
     Running totals are taken per word over its own minutes (at most one row
     per minute), then carried forward to every later minute until the word's
     next change.  The minute list is a small dimension (one row per minute of
-    the stream) and is broadcast.
+    the stream) and is broadcast after its size is checked.
     """
     from pyspark.sql import Window
 
@@ -252,8 +253,8 @@ def word_snapshots(history: DataFrame, batches: DataFrame) -> DataFrame:
         F.sum("cnt").over(per_word.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
         F.lead("batch_time_ms").over(per_word).alias("next_ms"),
     )
-    idx = F.broadcast(index)
-    nxt = F.broadcast(index.select(F.col("batch_time_ms").alias("next_ms"), F.col("idx").alias("next_idx")))
+    idx = bounded_broadcast(index, MINUTES_BROADCAST_MAX_ROWS)
+    nxt = idx.select(F.col("batch_time_ms").alias("next_ms"), F.col("idx").alias("next_idx"))
     spans = updates.join(idx, "batch_time_ms").join(nxt, "next_ms", "left")
     stop = F.coalesce(F.col("next_idx") - 1, last_idx)
     expanded = spans.select("word", "total", F.explode(F.sequence("idx", stop)).alias("idx"))
