@@ -135,7 +135,18 @@ def test_strict_jobs_fail_on_dirty_tables(spark, tables):
 SPACE_COUNTS_SQL = text.WORD_COUNTS_SQL
 
 
-def test_heavy_hitters_meet_their_bounds(spark, tables):
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_tables(request, tables, data_root):
+    if request.param == "sf0.01":
+        return tables
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
+
+
+def test_heavy_hitters_meet_their_bounds(spark, any_tables):
+    tables = any_tables
     exact = {r[0]: r[1] for r in duck(tables).execute(SPACE_COUNTS_SQL).fetchall()}
     n = sum(exact.values())
     phi = 0.001
@@ -144,13 +155,15 @@ def test_heavy_hitters_meet_their_bounds(spark, tables):
     assert all(exact[w] >= 0.8 * phi * n and abs(est - exact[w]) <= 0.0002 * n for w, est in got.items())
 
 
-def test_vocabulary_estimate_within_five_percent(spark, tables):
+def test_vocabulary_estimate_within_five_percent(spark, any_tables):
+    tables = any_tables
     exact = duck(tables).execute(text.VOCABULARY_SIZE_SQL).fetchall()[0][0]
     est = text.approx_vocabulary_size(spark, tables).first().n_words_est
     assert abs(est - exact) <= 0.05 * exact
 
 
-def test_stream_distinct_estimates(spark, tables):
+def test_stream_distinct_estimates(spark, any_tables):
+    tables = any_tables
     sql = """
     WITH l AS (SELECT date_trunc('minute', arrived_at) AS b, value FROM stream_lines),
     t AS (SELECT b, unnest(string_split(rtrim(value, ' '), ' ')) AS word FROM l WHERE value = '' OR rtrim(value, ' ') <> ''),
