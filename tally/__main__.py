@@ -66,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     s = sub.add_parser("stream-history", help="per-minute word counts of a live stream")
     src = s.add_mutually_exclusive_group(required=True)
     src.add_argument("--socket", help="host:port")
-    src.add_argument("--files", help="folder of Parquet line files")
+    src.add_argument("--files", help="folder of Parquet line files (with arrived_at)")
+    src.add_argument("--text-files", help="folder of text files; a line arrives at its file's modification time")
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--text", help="also write word<TAB>cnt folders per minute")
@@ -91,11 +92,13 @@ def main(argv: list[str] | None = None) -> None:
         measures.measure_stats_job(spark, args.path, args.report).show(truncate=False)
     elif args.command == "stream-history":
         from tally.streaming import history
-        from tally.streaming.source import read_line_stream, read_socket_lines
+        from tally.streaming.source import read_line_stream, read_socket_lines, read_text_line_stream
 
         if args.socket:
             host, port = args.socket.rsplit(":", 1)
             source = read_socket_lines(spark, host, int(port))
+        elif args.text_files:
+            source = read_text_line_stream(spark, args.text_files)
         else:
             source = read_line_stream(spark, args.files)
         trigger = {"processingTime": f"{args.trigger_seconds} seconds"}

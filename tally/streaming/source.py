@@ -32,6 +32,20 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return lines.select(F.current_timestamp().alias("arrived_at"), "value")
 
 
+def read_text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files landing under ``path``, stamped with their arrival.
+
+    A line's arrival time is its file's modification time, which a replay reads
+    again unchanged, so replays give the same arrival batches (unlike the socket
+    source, which stamps lines as they are read).
+    """
+    reader = spark.readStream.schema("value STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(path)
+    return lines.select(F.col("_metadata.file_modification_time").alias("arrived_at"), "value")
+
+
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A stream path matching exactly one table of a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"

@@ -236,3 +236,19 @@ def test_minute_split_across_micro_batches(spark, scratch):
     assert upd == sorted([(MS[0], "a", 2), (MS[0], "b", 1), (MS[1], "c", 1), (MS[1], "a", 3)])
     stats = {r.batch_time_ms: (r.n_lines, r.n_tokens, r.n_words_est) for r in history.read_batch_stats(spark, out).collect()}
     assert stats == {MS[0]: (2, 3, 2), MS[1]: (1, 2, 2)}
+
+
+def test_text_file_stream_uses_file_times(spark, scratch):
+    from tally.streaming.source import read_text_line_stream
+
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    os.makedirs(landing)
+    for i, body in enumerate(["a b a\n", "b c\n"]):
+        path = os.path.join(landing, f"part-{i}.txt")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+        stamp = (T0 + dt.timedelta(minutes=i, seconds=30)).timestamp()
+        os.utime(path, (stamp, stamp))
+    run_to_end(history.start_word_history(read_text_line_stream(spark, landing, 1), out, ck))
+    got = {(r.batch_time_ms, r.word): r.cnt for r in history.read_history(spark, out).collect()}
+    assert got == {(MS[0], "a"): 2, (MS[0], "b"): 1, (MS[1], "b"): 1, (MS[1], "c"): 1}
