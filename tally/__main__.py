@@ -9,6 +9,8 @@ Examples::
     python -m tally log-status /data/access.log --report /data/out/status
     python -m tally measures /data/measures.csv --report /data/out/measures
     python -m tally stream-history --socket localhost:9999 --out /data/hist --checkpoint /data/ck
+    python -m tally stream-running --text-files /data/landing --out /data/running --checkpoint /data/ck2
+    python -m tally stream-counters --socket localhost:9999 --store /data/counters --checkpoint /data/ck3
 """
 
 from __future__ import annotations
@@ -63,15 +65,32 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("path")
     m.add_argument("--report")
 
-    s = sub.add_parser("stream-history", help="per-minute word counts of a live stream")
-    src = s.add_mutually_exclusive_group(required=True)
-    src.add_argument("--socket", help="host:port")
-    src.add_argument("--files", help="folder of Parquet line files (with arrived_at)")
-    src.add_argument("--text-files", help="folder of text files; a line arrives at its file's modification time")
+    def stream_command(name: str, help_text: str) -> argparse.ArgumentParser:
+        cmd = sub.add_parser(name, help=help_text)
+        src = cmd.add_mutually_exclusive_group(required=True)
+        src.add_argument("--socket", help="host:port")
+        src.add_argument("--files", help="folder of Parquet line files (with arrived_at)")
+        src.add_argument("--text-files", help="folder of text files; a line arrives at its file's modification time")
+        cmd.add_argument("--checkpoint", required=True)
+        cmd.add_argument("--trigger-seconds", type=int, default=60)
+        return cmd
+
+    s = stream_command("stream-history", "per-minute word counts of a live stream")
     s.add_argument("--out", required=True)
-    s.add_argument("--checkpoint", required=True)
     s.add_argument("--text", help="also write word<TAB>cnt folders per minute")
-    s.add_argument("--trigger-seconds", type=int, default=60)
+    s.add_argument("--show", type=int, default=10, help="rows printed per minute")
+
+    q = stream_command("stream-sql", "run SQL over each minute's tokens, exposed as words(word)")
+    q.add_argument("--out", required=True)
+    q.add_argument("--sql", default=None, help="SQL text over the relation words (default: word totals)")
+    q.add_argument("--show", type=int, default=20)
+
+    r = stream_command("stream-running", "running totals per word occurrence, with keyed state")
+    r.add_argument("--out", required=True)
+
+    k = stream_command("stream-counters", "add each batch's word counts to a counter store")
+    k.add_argument("--store", required=True)
+    k.add_argument("--initial", help="Parquet table word, total to seed a new store")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -90,19 +109,35 @@ def main(argv: list[str] | None = None) -> None:
         logs.log_status_job(spark, args.log, args.report).show()
     elif args.command == "measures":
         measures.measure_stats_job(spark, args.path, args.report).show(truncate=False)
-    elif args.command == "stream-history":
-        from tally.streaming import history
-        from tally.streaming.source import read_line_stream, read_socket_lines, read_text_line_stream
-
-        if args.socket:
-            host, port = args.socket.rsplit(":", 1)
-            source = read_socket_lines(spark, host, int(port))
-        elif args.text_files:
-            source = read_text_line_stream(spark, args.text_files)
-        else:
-            source = read_line_stream(spark, args.files)
-        trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
-        history.start_word_history(source, args.out, args.checkpoint, args.text, trigger).awaitTermination()
+    elif args.command.startswith("stream-"):
+        run_stream(spark, args)
+
+
+def run_stream(spark, args) -> None:
+    """Start one of the stream commands and wait for it."""
+    from tally.streaming import batch_sql, counters, history, running
+    from tally.streaming.source import read_line_stream, read_socket_lines, read_text_line_stream
+
+    if args.socket:
+        host, port = args.socket.rsplit(":", 1)
+        source = read_socket_lines(spark, host, int(port))
+    elif args.text_files:
+        source = read_text_line_stream(spark, args.text_files)
+    else:
+        source = read_line_stream(spark, args.files)
+    trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
+    if args.command == "stream-history":
+        query = history.start_word_history(source, args.out, args.checkpoint, args.text, trigger, show_rows=args.show)
+    elif args.command == "stream-sql":
+        query = batch_sql.start_batch_sql(
+            source, args.out, args.checkpoint, args.sql or batch_sql.WORD_TOTALS_SQL, args.show, trigger
+        )
+    elif args.command == "stream-running":
+        query = running.start_running_totals(source, args.out, args.checkpoint, trigger)
+    else:
+        initial = spark.read.parquet(args.initial) if args.initial else None
+        query = counters.start_counter_stream(spark, source, args.store, args.checkpoint, initial, trigger)
+    query.awaitTermination()
 
 
 if __name__ == "__main__":
