@@ -124,6 +124,9 @@ def test_counter_store_is_replay_safe(spark, scratch):
     run_to_end(counters.start_counter_stream(spark, stream(spark, landing), store, ck, initial))
     got = {r.word: r.total for r in counters.read_counters(spark, store).collect()}
     assert got == {"a": 13, "b": 2, "c": 1, "z": 1}
+    packed = os.path.join(scratch, "packed")
+    counters.compact_store(spark, store, packed)
+    assert {r.word: r.total for r in counters.read_counters(spark, packed).collect()} == got
     other = os.path.join(scratch, "other-ck")
     try:
         counters.start_counter_stream(spark, stream(spark, landing), store, other, initial)
