@@ -1,6 +1,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tally.operators import words as W
@@ -132,3 +134,21 @@ def test_report_lines_follow_the_summaries(spark, tables):
     assert lines == [f"Total words:{content[0].total_words}", f"Stop words:{content[0].stop_words}"] + [
         f"word: {r.word},count: {r.cnt}" for r in content
     ]
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.dictionaries(st.text(alphabet="abcÉé ", min_size=0, max_size=4), st.integers(1, 6), min_size=1, max_size=60),
+    st.integers(1, 9),
+)
+def test_ranked_counts_match_brute_force(spark, counts, parts):
+    df = spark.createDataFrame(list(counts.items()), "word STRING, cnt BIGINT").repartition(parts)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = {r.word: r.rank for r in W.ranked_counts(df).collect()}
+    finally:
+        spark.conf.set(key, before)
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    assert got == {w: i + 1 for i, (w, _) in enumerate(order)}
