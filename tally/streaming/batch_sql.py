@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.tokens import space_tokens
 from tally.streaming.history import batch_lines
-from tally.streaming.writes import check_owner, overwrite_batch, preview
+from tally.streaming.writes import check_owner, overwrite_batch, preview, start_query
 
 WORD_TOTALS_SQL = "SELECT word, COUNT(*) AS total FROM words GROUP BY word"
 
@@ -57,6 +57,7 @@ def start_batch_sql(
     sql: str = WORD_TOTALS_SQL,
     show_rows: int = 20,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that runs ``sql`` per arrival batch, stores and previews the results."""
     check_owner(stream.sparkSession, output, checkpoint)
@@ -70,7 +71,7 @@ def start_batch_sql(
         results.unpersist()
 
     writer = batch_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_query(writer.trigger(**(trigger or {"availableNow": True})), stream.sparkSession, partitions)
 
 
 def read_batch_sql(spark: SparkSession, output: str, schema: str = "batch_time TIMESTAMP, word STRING, total BIGINT") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tally.functions.tokens import space_tokens
-from tally.streaming.writes import overwrite_batch
+from tally.streaming.writes import overwrite_batch, start_query
 
 BASE_SCHEMA = "word STRING, total BIGINT"
 INCREMENT_SCHEMA = "word STRING, cnt BIGINT, batch_id BIGINT"
@@ -53,6 +53,7 @@ def start_counter_stream(
     checkpoint: str,
     initial: DataFrame | None = None,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Add every micro-batch's word counts to the counter store."""
     open_store(spark, store, checkpoint, initial)
@@ -64,7 +65,7 @@ def start_counter_stream(
         overwrite_batch(counts, f"{store}/increments", batch_id)
 
     writer = stream.select("value").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_query(writer.trigger(**(trigger or {"availableNow": True})), spark, partitions)
 
 
 def read_counters(spark: SparkSession, store: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tally.operators.layout import spread
 from tally.operators.ranking import top_k_per_group
 from tally.operators.words import bounded_broadcast, count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
-from tally.streaming.writes import check_owner, overwrite_batch, preview
+from tally.streaming.writes import check_owner, overwrite_batch, preview, start_query
 
 HISTORY_SCHEMA = "batch_time_ms BIGINT, word STRING, cnt BIGINT, batch_id BIGINT"
 # A list of minutes is broadcast to joins only up to this many rows (about ten
@@ -113,11 +113,13 @@ def start_word_history(
     trigger: dict | None = None,
     lg_k: int = DEFAULT_LG_K,
     show_rows: int = 0,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the per-batch word-count stream (see the module docstring).
 
     With ``show_rows`` set, the first rows of each arrival batch's counts are
-    also printed to the console as the batch completes.
+    also printed to the console as the batch completes.  ``partitions`` sets
+    the micro-batch shuffle width (see ``writes.start_query``).
     """
     history, batches = f"{output}/history", f"{output}/batches"
     check_owner(stream.sparkSession, batches, checkpoint)
@@ -136,7 +138,7 @@ def start_word_history(
         micro.unpersist()
 
     writer = batch_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start_query(_trigger(writer, trigger), stream.sparkSession, partitions)
 
 
 # --- readers over the stored output ---------------------------------------------------------------

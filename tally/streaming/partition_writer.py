@@ -83,9 +83,16 @@ def write_partitions(counts: DataFrame, batch_id: int, client_factory: Callable)
     counts.foreachPartition(write_partition)
 
 
-def start_partition_writer(stream: DataFrame, client_factory: Callable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_partition_writer(
+    stream: DataFrame,
+    client_factory: Callable,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Start a stream writing per-minute word counts through ``client_factory``."""
     from tally.streaming.history import batch_lines
+    from tally.streaming.writes import start_query
 
     def write(micro: DataFrame, batch_id: int) -> None:
         tokens = micro.select("batch_time_ms", F.explode(space_tokens(F.col("value"))).alias("word"))
@@ -93,7 +100,7 @@ def start_partition_writer(stream: DataFrame, client_factory: Callable, checkpoi
         write_partitions(counts, batch_id, client_factory)
 
     writer = batch_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_query(writer.trigger(**(trigger or {"availableNow": True})), stream.sparkSession, partitions)
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:

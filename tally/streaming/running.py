@@ -35,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.functions.tokens import space_tokens
 from tally.streaming.history import batch_lines
-from tally.streaming.writes import check_owner, overwrite_batch
+from tally.streaming.writes import check_owner, overwrite_batch, start_query
 
 # The state function runs in Python tasks; ship it by value so executors need
 # no installed copy of this package.
@@ -108,13 +108,7 @@ def start_running_totals(
 
     writer = running_ranges(stream).writeStream.outputMode("append").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return start_query(writer, spark, state_partitions)
 
 
 def _stored(spark: SparkSession, output: str) -> DataFrame:

@@ -88,3 +88,21 @@ def preview(results: DataFrame, rows: int, order: list | None = None) -> None:
             current = r["batch_time"]
             print(f"-------------------------------------------\nBatch time: {current}\n-------------------------------------------")
         print(", ".join(f"{c}={r[c]}" for c in cols))
+
+
+def start_query(writer, spark: SparkSession, partitions: int | None = None):
+    """Start a stream writer with ``partitions`` shuffle partitions for its micro-batches.
+
+    Adaptive execution does not coalesce partitions inside micro-batches, so a
+    session-wide setting (200 by default) would give every micro-batch shuffle
+    that many tasks.  The query starts with ``partitions`` (default: the
+    cluster's default parallelism); stateful queries keep that count in their
+    checkpoint.  The session's own setting is restored after the start.
+    """
+    parts = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
