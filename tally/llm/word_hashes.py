@@ -14,7 +14,7 @@ import numpy as np
 WHITESPACE = b"\t\n\x0b\x0c\r "
 PUNCTUATED = WHITESPACE + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-_BLOCK = 1 << 18
+_BLOCK = 1 << 15
 _LONG = 4096
 
 _seeded = np.random.Generator(np.random.PCG64(20_240_601))
