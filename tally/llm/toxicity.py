@@ -21,9 +21,10 @@ from tally.sources.tables import table_path
 
 BUCKETS = 1 << 18
 PREFIX_BYTES = 4
-# A word counts only if it is in this share of the toxic texts and this many times likelier there.
-MIN_SHARE = 0.02
+# A word counts only if it is this many times likelier in toxic texts, and its
+# likelihood ratio statistic rules out chance among the many words tested.
 MIN_RATIO = 3
+MIN_SURPRISE = 14
 # The training sample: at most so many confirmed toxic and so many unlabelled texts.
 MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 12_000
@@ -67,10 +68,12 @@ def _stack(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling(positive: np.ndarray, n_positive: int, unlabelled: np.ndarray, n_unlabelled: int) -> np.ndarray:
-    """How much likelier each bucket is in toxic texts, as a log ratio; 0 where that is unclear."""
+    """How much likelier each bucket is in toxic texts, as a log ratio; 0 where chance could explain it."""
     p, u = (np.bincount(b, minlength=BUCKETS) for b in (positive, unlabelled))
+    expected = n_positive * (u + 1) / (n_unlabelled + 1)
+    surprise = 2 * (p * np.log(np.maximum(p, 1) / expected) - (p - expected))
     ratio = np.log((p + 1) / (n_positive + 1)) - np.log((u + 1) / (n_unlabelled + 1))
-    return np.where((p >= max(3, MIN_SHARE * n_positive)) & (ratio > np.log(MIN_RATIO)), ratio, 0)
+    return np.where((surprise > MIN_SURPRISE) & (ratio > np.log(MIN_RATIO)), ratio, 0)
 
 
 def train(positive: list[str | None], unlabelled: list[str | None], prior: float, steps: int = 300) -> Classifier:
