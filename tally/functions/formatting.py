@@ -16,7 +16,7 @@ def fixed6(total: Column, count: Column) -> Column:
     arithmetic, so no binary floating point error reaches the text.  Null when
     the count is zero or null.
     """
-    a = F.abs(total).cast("decimal(38,0)")
+    a = F.abs(total.cast("decimal(38,0)"))
     n = count.cast("decimal(38,0)")
     rest = a % n
     whole = ((a - rest) / n).cast("decimal(38,0)")

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Listing values per partition collects them into one array per partition; it
-# is refused above this many rows.
-VALUE_LISTING_MAX_ROWS = 100_000
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster only when it has too few partitions.
 
@@ -40,18 +35,15 @@ def partition_profile(df: DataFrame, n_partitions: int, values: str | None = Non
     ``df`` must already have ``n_partitions`` partitions (for example from
     ``rebalance``).  Empty partitions appear with ``n_rows = 0``.  With
     ``values`` set, an array of that column's values per partition is added;
-    this is meant for small inputs and is refused above
-    ``VALUE_LISTING_MAX_ROWS`` rows.
+    that suits small inputs, since a partition's values become one row.
     """
     tagged = df.withColumn("partition_id", F.spark_partition_id())
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     if values is not None:
-        if df.count() > VALUE_LISTING_MAX_ROWS:
-            raise ValueError("listing partition values is only supported for small inputs")
         aggs.append(F.collect_list(values).alias("values"))
     counts = tagged.groupBy("partition_id").agg(*aggs)
     ids = df.sparkSession.range(n_partitions).select(F.col("id").cast("int").alias("partition_id"))
-    out = ids.join(F.broadcast(counts), "partition_id", "left").withColumn(
+    out = ids.join(counts, "partition_id", "left").withColumn(
         "n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint")
     )
     if values is not None:

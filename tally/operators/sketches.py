@@ -61,16 +61,17 @@ def _summarize(capacity: int):
     return run
 
 
-def heavy_hitters(tokens: DataFrame, phi: float = 0.001, error: float = 0.0001) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, phi: float = 0.001, error: float | None = None) -> DataFrame:
     """Words whose share of all tokens is about ``phi`` or more: ``word, cnt_est``.
 
-    With ``capacity = ceil(1 / error)`` counters per task, every estimate is
+    ``error`` is at most a tenth of ``phi`` unless given.  With ``capacity = ceil(1 / error)`` counters per task, every estimate is
     within ``error * N`` below the true count.  Reported are words with estimate
     at least ``(phi - error) * N``: every word with true count ``>= phi * N`` is
     reported, and none with true count below ``(phi - error) * N``.
     ``cnt_est`` is the estimate plus half the error bound, which puts it within
     ``error * N / 2`` of the true count on either side.
     """
+    error = error or min(0.0001, phi / 10)
     capacity = math.ceil(1 / error)
     summaries = tokens.select("word").mapInPandas(_summarize(capacity), "word STRING, cnt BIGINT")
     merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))

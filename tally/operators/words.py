@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from tally.functions.tokens import clean_tokens, space_tokens
 from tally.operators.ranking import global_positions, top_k, top_k_per_group
 
-# A stop-word list above this many distinct entries is joined with a shuffle
-# instead of being copied to every task.
-STOPWORD_BROADCAST_MAX_ROWS = 2_000_000
-
 TOKENIZERS = {"space": space_tokens, "clean": clean_tokens}
 
 
@@ -54,38 +50,24 @@ def stopword_set(stop: DataFrame, col: str = "word") -> DataFrame:
     return stop.select(F.col(col).alias("word")).where(F.col("word").isNotNull()).distinct()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is checked with one small job; above the bound the plain
-    DataFrame is returned and the join shuffles both sides instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def _stop_side(stop: DataFrame, max_rows: int) -> DataFrame:
-    return bounded_broadcast(stopword_set(stop), max_rows)
-
-
-def flag_stopwords(
-    tokens: DataFrame, stop: DataFrame, max_rows: int = STOPWORD_BROADCAST_MAX_ROWS
-) -> DataFrame:
+def flag_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:
     """Add ``is_stop``: whether ``word`` equals a stop word exactly.
 
+    Works on tokens and on word counts; where only counts are needed, count
+    first, so that the join sees each word once.
+
     The stop list is de-duplicated first, so every token stays exactly once
     however often its word is listed.
     """
-    marked = _stop_side(stop, max_rows).withColumn("_stop", F.lit(True))
+    marked = stopword_set(stop).withColumn("_stop", F.lit(True))
     return tokens.join(marked, "word", "left").select(
         *[c for c in tokens.columns], F.col("_stop").isNotNull().alias("is_stop")
     )
 
 
-def remove_stopwords(
-    tokens: DataFrame, stop: DataFrame, max_rows: int = STOPWORD_BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Tokens whose word is not a stop word (exact, case-sensitive anti-join)."""
-    return tokens.join(_stop_side(stop, max_rows), "word", "left_anti").select(*tokens.columns)
+def remove_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:
+    """Tokens (or word counts) whose word is not a stop word (exact, case-sensitive anti-join)."""
+    return tokens.join(stopword_set(stop), "word", "left_anti").select(*tokens.columns)
 
 
 def word_counts(tokens: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -113,11 +95,11 @@ def vocabulary_size(tokens: DataFrame) -> DataFrame:
     return tokens.agg(F.count_distinct("word").alias("n_words"))
 
 
-def token_audit(flagged: DataFrame) -> DataFrame:
-    """Totals of a flagged token table: all tokens, stop-word tokens, the rest."""
-    return flagged.agg(
-        F.count(F.lit(1)).alias("total_words"),
-        F.count_if("is_stop").alias("stop_words"),
+def token_audit(flagged_counts: DataFrame) -> DataFrame:
+    """Totals of flagged word counts: all tokens, stop-word tokens, the rest."""
+    total = lambda cnt: F.coalesce(F.sum(cnt), F.lit(0)).cast("bigint")
+    return flagged_counts.agg(
+        total(F.col("cnt")).alias("total_words"), total(F.when(F.col("is_stop"), F.col("cnt"))).alias("stop_words")
     ).withColumn("kept_words", F.col("total_words") - F.col("stop_words"))
 
 
@@ -127,7 +109,6 @@ def ranked_counts(counts: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "bounded_broadcast",
     "count_order",
     "flag_stopwords",
     "ranked_counts",

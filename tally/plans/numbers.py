@@ -97,6 +97,21 @@ def integer_range_job(spark: SparkSession, lo: int = 100, hi: int = 1000, partit
     return summary.drop("g")
 
 
+def partition_layout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per partition after a union, a compaction and a rebalancing: ``step, partition_id, n_rows``.
+
+    The rows at even positions lie in three partitions and the others in two;
+    the union's five are merged into three and then spread over ten.
+    """
+    rows = read_table(spark, tables_dir, "number_lists").select("pos")
+    even = F.coalesce(F.col("pos") % 2 == 0, F.lit(False))
+    union = layout.rebalance(rows.where(even), 3).unionByName(layout.rebalance(rows.where(~even), 2))
+    compact = layout.compact(union, 3)
+    steps = (("union", union, 5), ("compact", compact, 3), ("rebalance", layout.rebalance(compact, 10), 10))
+    profiles = [layout.partition_profile(df, n).select(F.lit(name).alias("step"), "partition_id", "n_rows") for name, df, n in steps]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 def layout_report_lines(df: DataFrame, name: str, n_partitions: int, values: str = "value") -> DataFrame:
     """``<name> has <n> partitions`` and one ``Partition <i> is:[...]`` line per partition.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators import sketches
-from tally.operators.layout import spread
 from tally.operators import words as W
 from tally.plans.reports import header_and_rows, write_report
 from tally.sources.tables import read_table
@@ -14,7 +13,7 @@ from tally.sources.text import read_lines, read_stopword_file
 
 
 def _lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "text_lines").select(*cols))
+    return read_table(spark, tables_dir, "text_lines").select(*cols)
 
 
 def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,13 +32,13 @@ def word_count_summary(lines: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _word_count_summary(counts: DataFrame, k: int) -> DataFrame:
-    n_distinct = counts.select(F.count(F.lit(1))).scalar()
+    # Counting over ``cnt`` keeps both uses of the aggregation alike, so Spark runs it once.
+    n_distinct = counts.select(F.count_if(F.col("cnt") > 0)).scalar()
     return W.top_words(counts, k).select("rank", "word", "cnt", n_distinct.alias("n_distinct"))
 
 
 def _stop_counts(lines: DataFrame, stop: DataFrame) -> DataFrame:
-    flagged = W.flag_stopwords(W.words(lines, "clean"), stop)
-    return W.word_counts(flagged, by=("is_stop",))
+    return W.flag_stopwords(W.word_counts(W.words(lines, "clean")), stop)
 
 
 def _stop_totals(counts: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def _content_word_summary(counts: DataFrame, k: int) -> DataFrame:
 # --- jobs over text files --------------------------------------------------------------------
 
 def _word_count_lines(counts: DataFrame, summary: DataFrame) -> DataFrame:
-    header = counts.agg(F.format_string("%d", F.count(F.lit(1))).alias("value"), F.lit(0).alias("ord"))
+    header = counts.agg(F.format_string("%d", F.count_if(F.col("cnt") > 0)).alias("value"), F.lit(0).alias("ord"))
     rows = summary.select(F.format_string("%s:%d", "word", "cnt").alias("value"), F.col("rank").alias("ord"))
     return header_and_rows([header], rows)
 
@@ -143,8 +142,7 @@ def content_word_report_lines(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def top_content_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent clean tokens that are not stop words."""
-    kept = W.remove_stopwords(W.words(_lines(spark, tables_dir, "value"), "clean"), _stop(spark, tables_dir))
-    return W.top_words(W.word_counts(kept), k)
+    return W.top_words(W.remove_stopwords(clean_word_counts(spark, tables_dir), _stop(spark, tables_dir)), k)
 
 
 def space_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,8 +199,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stopword_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All clean tokens, stop-word tokens and the rest."""
-    flagged = W.flag_stopwords(W.words(_lines(spark, tables_dir, "value"), "clean"), _stop(spark, tables_dir))
-    return W.token_audit(flagged)
+    return W.token_audit(W.flag_stopwords(clean_word_counts(spark, tables_dir), _stop(spark, tables_dir)))
 
 
 def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,9 +210,8 @@ def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_by_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per file path, the ``k`` most frequent non-stop clean tokens."""
-    tokens = W.token_rows(_lines(spark, tables_dir, "path", "value"), "clean", keep=("path",), with_pos=False)
-    kept = W.remove_stopwords(tokens, _stop(spark, tables_dir))
-    return W.top_words_per_group(W.word_counts(kept, by=("path",)), "path", k)
+    kept = W.remove_stopwords(word_counts_by_file(spark, tables_dir), _stop(spark, tables_dir))
+    return W.top_words_per_group(kept, "path", k)
 
 
 def stopword_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,10 +223,10 @@ def stopword_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tally.functions.tokens import clean_tokens as clean
 
     tokens = lines.select("path", F.explode_outer(clean(F.col("value"))).alias("word"))
-    flagged = W.flag_stopwords(tokens, _stop(spark, tables_dir))
+    flagged = W.flag_stopwords(W.word_counts(tokens, by=("path",)), _stop(spark, tables_dir))
+    total = lambda test: F.sum(F.when(test, F.col("cnt")).otherwise(0))
     agg = flagged.groupBy("path").agg(
-        F.count("word").alias("total_words"),
-        F.count_if(F.col("word").isNotNull() & F.col("is_stop")).alias("stop_words"),
+        total(F.col("word").isNotNull()).alias("total_words"), total(F.col("is_stop")).alias("stop_words")
     )
     share = F.when(F.col("total_words") > 0, F.col("stop_words") / F.col("total_words"))
     return agg.select("path", "total_words", "stop_words", share.alias("share"))

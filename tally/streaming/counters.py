@@ -18,21 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tally.functions.tokens import space_tokens
-from tally.streaming.writes import overwrite_batch, start_query
+from tally.streaming.writes import folded_through, overwrite_batch, read_if_present, start_query
 
 BASE_SCHEMA = "word STRING, total BIGINT"
 INCREMENT_SCHEMA = "word STRING, cnt BIGINT, batch_id BIGINT"
 
 
 def _owner(spark: SparkSession, store: str) -> str | None:
-    try:
-        rows = spark.read.schema("value STRING").text(f"{store}/owner").collect()
-    except AnalysisException:
-        return None
-    return rows[0][0] if rows else None
+    owner = read_if_present(lambda: spark.read.schema("value STRING").text(f"{store}/owner"))
+    return None if owner is None else owner.first()[0]
 
 
 def open_store(spark: SparkSession, store: str, checkpoint: str, initial: DataFrame | None = None) -> None:
@@ -57,8 +53,11 @@ def start_counter_stream(
 ) -> StreamingQuery:
     """Add every micro-batch's word counts to the counter store."""
     open_store(spark, store, checkpoint, initial)
+    folded = folded_through(spark, store)
 
     def write(micro: DataFrame, batch_id: int) -> None:
+        if batch_id <= folded:  # a replay of what compaction has already taken in
+            return
         counts = micro.select(F.explode(space_tokens(F.col("value"))).alias("word")).groupBy("word").agg(
             F.count(F.lit(1)).alias("cnt")
         )
@@ -71,18 +70,22 @@ def start_counter_stream(
 def read_counters(spark: SparkSession, store: str) -> DataFrame:
     """Current counter values: ``word, total``."""
     base = spark.read.schema(BASE_SCHEMA).parquet(f"{store}/base")
-    try:
-        inc = spark.read.schema(INCREMENT_SCHEMA).parquet(f"{store}/increments")
-        parts = base.unionByName(inc.select("word", F.col("cnt").alias("total")))
-    except AnalysisException:
-        parts = base
+    added = read_if_present(lambda: spark.read.schema(INCREMENT_SCHEMA).parquet(f"{store}/increments"))
+    parts = base if added is None else base.unionByName(added.select("word", F.col("cnt").alias("total")))
     return parts.groupBy("word").agg(F.sum("total").alias("total"))
 
 
 def compact_store(spark: SparkSession, store: str, new_store: str) -> None:
     """Fold base and increments into the ``base`` of a new store folder.
 
-    The new store has no owner yet; the next stream started on it takes its
-    checkpoint (start it with a fresh checkpoint).
+    The new store belongs to the same checkpoint.  To go on, stop the stream
+    first and then start it on the new store with that checkpoint; a replay of a
+    folded micro-batch is skipped.
     """
+    added = read_if_present(lambda: spark.read.schema(INCREMENT_SCHEMA).parquet(f"{store}/increments"))
+    last = folded_through(spark, store)
+    if added is not None:
+        last = max(last, added.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
     read_counters(spark, store).write.mode("errorifexists").parquet(f"{new_store}/base")
+    spark.createDataFrame([(last,)], "batch_id BIGINT").write.mode("errorifexists").parquet(f"{new_store}/folded")
+    spark.createDataFrame([(_owner(spark, store),)], "value STRING").coalesce(1).write.mode("errorifexists").text(f"{new_store}/owner")

@@ -23,18 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.tokens import space_tokens
-from tally.operators.layout import spread
 from tally.operators.ranking import top_k_per_group
-from tally.operators.words import bounded_broadcast, count_order
+from tally.operators.words import count_order
 from tally.streaming.source import batch_time_ms, with_batch_time
-from tally.streaming.writes import check_owner, overwrite_batch, preview, start_query
+from tally.streaming.writes import check_owner, folded_through, overwrite_batch, preview, start_query
 
 HISTORY_SCHEMA = "batch_time_ms BIGINT, word STRING, cnt BIGINT, batch_id BIGINT"
-# A list of minutes is broadcast to joins only up to this many rows (about ten
-# years of minutes); a longer list is joined with a shuffle.
-MINUTES_BROADCAST_MAX_ROWS = 5_000_000
 BATCHES_SCHEMA = "batch_time_ms BIGINT, n_lines BIGINT, n_tokens BIGINT, sketch BINARY, batch_id BIGINT"
 DEFAULT_LG_K = 14
+# The batch id of compacted rows; micro-batches count from 0.
+COMPACTED = -1
 
 
 def _trigger(writer, trigger: dict | None):
@@ -79,7 +77,7 @@ def render_minutes(output: str, counts: DataFrame, batch_id: int, text_output: s
     folders are read and added.
     """
     spark = counts.sparkSession
-    minutes = bounded_broadcast(counts.select("batch_time_ms").distinct(), MINUTES_BROADCAST_MAX_ROWS)
+    minutes = counts.select("batch_time_ms").distinct()
     index = spark.read.schema(BATCHES_SCHEMA).parquet(f"{output}/batches")
     earlier = (
         index.where(F.col("batch_id") != batch_id)
@@ -96,8 +94,7 @@ def render_minutes(output: str, counts: DataFrame, batch_id: int, text_output: s
     totals = parts.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
     text = totals.select("batch_time_ms", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
     (
-        text.repartition("batch_time_ms")
-        .write.mode("overwrite")
+        text.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
         .partitionBy("batch_time_ms")
@@ -123,9 +120,12 @@ def start_word_history(
     """
     history, batches = f"{output}/history", f"{output}/batches"
     check_owner(stream.sparkSession, batches, checkpoint)
+    folded = folded_through(stream.sparkSession, output)
 
     def write(micro: DataFrame, batch_id: int) -> None:
-        micro = spread(micro).persist()
+        if batch_id <= folded:  # a replay of what compaction has already taken in
+            return
+        micro = micro.persist()
         counts = count_batch(micro).persist()
         overwrite_batch(counts.sortWithinPartitions("batch_time_ms", "word"), history, batch_id)
         overwrite_batch(summarize_batch(micro, lg_k), batches, batch_id, owner=checkpoint)
@@ -180,29 +180,24 @@ def compact_history(spark: SparkSession, output: str, into: str) -> None:
 
     A long run adds one folder per micro-batch; the compacted copy holds one
     row per (minute, word) and one index row per minute (sketches merged, not
-    re-estimated), stored under the last micro-batch id.  Readers give the same
-    results on both folders.  ``into`` must be new; start later streams on it
-    with a fresh checkpoint.
+    re-estimated), stored under an id that no micro-batch has.  Readers give the
+    same results on both folders.  ``into`` must be new.  To go on, stop the
+    stream first and then start it on ``into`` with the same checkpoint; a replay
+    of a folded micro-batch is skipped.
     """
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{output}/history")
-    last = stored.select(F.max("batch_id")).scalar()
-    folded = stored.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
-    (
-        folded.withColumn("batch_id", last)
-        .sortWithinPartitions("batch_time_ms", "word")
-        .write.mode("errorifexists")
-        .partitionBy("batch_id")
-        .parquet(f"{into}/history")
-    )
-    index = spark.read.schema(BATCHES_SCHEMA).parquet(f"{output}/batches")
+    index = spark.read.schema(f"{BATCHES_SCHEMA}, owner STRING").parquet(f"{output}/batches")
+    last = index.agg(F.greatest(F.max("batch_id"), F.lit(folded_through(spark, output))).alias("batch_id"))
+    folded = read_history(spark, output).withColumn("batch_id", F.lit(COMPACTED).cast("bigint"))
+    folded.sortWithinPartitions("batch_time_ms", "word").write.mode("errorifexists").partitionBy("batch_id").parquet(f"{into}/history")
     merged = index.groupBy("batch_time_ms").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_tokens").alias("n_tokens"),
         F.hll_union_agg("sketch", True).alias("sketch"),
+        F.max("owner").alias("owner"),
     )
-    merged.withColumn("batch_id", index.select(F.max("batch_id")).scalar()).write.mode("errorifexists").partitionBy(
-        "batch_id"
-    ).parquet(f"{into}/batches")
+    merged = merged.withColumn("batch_id", F.lit(COMPACTED).cast("bigint"))
+    merged.write.mode("errorifexists").partitionBy("batch_id").parquet(f"{into}/batches")
+    last.write.mode("errorifexists").parquet(f"{into}/folded")
 
 
 def history_wide(history: DataFrame) -> DataFrame:
@@ -241,7 +236,7 @@ def word_snapshots(history: DataFrame, batches: DataFrame) -> DataFrame:
     Running totals are taken per word over its own minutes (at most one row
     per minute), then carried forward to every later minute until the word's
     next change.  The minute list is a small dimension (one row per minute of
-    the stream) and is broadcast after its size is checked.
+    the stream), which Spark broadcasts where its bytes allow.
     """
     from pyspark.sql import Window
 
@@ -255,7 +250,7 @@ def word_snapshots(history: DataFrame, batches: DataFrame) -> DataFrame:
         F.sum("cnt").over(per_word.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
         F.lead("batch_time_ms").over(per_word).alias("next_ms"),
     )
-    idx = bounded_broadcast(index, MINUTES_BROADCAST_MAX_ROWS)
+    idx = index
     nxt = idx.select(F.col("batch_time_ms").alias("next_ms"), F.col("idx").alias("next_idx"))
     spans = updates.join(idx, "batch_time_ms").join(nxt, "next_ms", "left")
     stop = F.coalesce(F.col("next_idx") - 1, last_idx)

@@ -3,8 +3,9 @@
 Per micro-batch and partition, one client is opened, the partition's rows
 are written, and the client is closed - one connection per partition, not
 per row.  ``client_factory(batch_id, partition_id)`` returns an object with
-``write(batch_time_ms, word, cnt)`` and ``close()``; it is pickled to the
-executors.  Because replays repeat the batch id, a client that keys its
+``write(batch_time_ms, word, cnt)`` and ``close()``, and optionally
+``discard()``, which is called instead of ``close()`` after an error.  The
+factory is pickled to the executors.  Because replays repeat the batch id, a client that keys its
 writes by ``(batch_id, partition_id)`` makes the sink idempotent.
 
 ``JsonLinesClient`` is a small client for shared file systems, writing one
@@ -19,6 +20,7 @@ import sys
 import uuid
 from collections.abc import Callable
 
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,34 +32,35 @@ from tally.functions.tokens import space_tokens
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path; other paths unchanged."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return path
-
-
 class JsonLinesClient:
     """Store client writing ``<folder>/batch_id=<b>/part-<p>.jsonl`` (replaced on replay).
 
-    Each attempt writes its own hidden temporary file and renames it into
-    place on close, so a retried or speculative task never mixes rows with
-    another attempt.
+    ``folder`` is a path or URI that all executors share; a scheme that can't be
+    opened raises an error.  Each attempt writes its own hidden temporary file and
+    moves it into place on ``close``, so neither a failed nor a second attempt
+    leaves rows among the results.
     """
 
     def __init__(self, folder: str, batch_id: int, partition_id: int):
-        target = os.path.join(local_path(folder), f"batch_id={batch_id}")
-        os.makedirs(target, exist_ok=True)
-        self.path = os.path.join(target, f"part-{partition_id:05d}.jsonl")
-        self._tmp = os.path.join(target, f".part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl.tmp")
-        self._out = open(self._tmp, "w", encoding="utf-8")
+        self._files, root = FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder))
+        target = f"{root}/batch_id={batch_id}"
+        self._files.create_dir(target)
+        self.path = f"{target}/part-{partition_id:05d}.jsonl"
+        self._attempt = f"{target}/.part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl.tmp"
+        self._out = self._files.open_output_stream(self._attempt)
 
     def write(self, batch_time_ms: int, word: str, cnt: int) -> None:
-        self._out.write(json.dumps({"batch_time_ms": batch_time_ms, "word": word, "cnt": cnt}, ensure_ascii=False) + "\n")
+        line = json.dumps({"batch_time_ms": batch_time_ms, "word": word, "cnt": cnt}, ensure_ascii=False)
+        self._out.write(f"{line}\n".encode())
 
     def close(self) -> None:
         self._out.close()
-        os.replace(self._tmp, self.path)
+        self._files.move(self._attempt, self.path)
+
+    def discard(self) -> None:
+        """Give up this attempt and its file."""
+        self._out.close()
+        self._files.delete_file(self._attempt)
 
 
 def json_lines_factory(folder: str) -> Callable[[int, int], JsonLinesClient]:
@@ -77,8 +80,10 @@ def write_partitions(counts: DataFrame, batch_id: int, client_factory: Callable)
         try:
             for r in rows:
                 client.write(r["batch_time_ms"], r["word"], r["cnt"])
-        finally:
-            client.close()
+        except BaseException:
+            getattr(client, "discard", client.close)()
+            raise
+        client.close()
 
     counts.foreachPartition(write_partition)
 

@@ -48,7 +48,7 @@ def read_text_line_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A stream path matching exactly one table of a folder of ``<name>.parquet`` tables."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
 
 
 def with_batch_time(stream: DataFrame, time_col: str = "arrived_at", minutes: int = BATCH_MINUTES) -> DataFrame:

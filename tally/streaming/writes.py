@@ -8,9 +8,28 @@ query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path doesn't exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def folded_through(spark: SparkSession, output: str) -> int:
+    """The last micro-batch that compaction folded into ``output``; -1 without a compaction."""
+    stored = read_if_present(lambda: spark.read.schema("batch_id BIGINT").parquet(f"{output}/folded"))
+    return -1 if stored is None else stored.first()[0]
+
+
 def check_owner(spark: SparkSession, path: str, checkpoint: str) -> None:
     """Refuse to add batches of ``checkpoint`` to an output written under another one.
 
@@ -19,13 +38,10 @@ def check_owner(spark: SparkSession, path: str, checkpoint: str) -> None:
     its checkpoint in an ``owner`` column; a new output has nothing to check,
     and a restarted one reads only that column.
     """
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        owners = spark.read.schema("owner STRING").parquet(path).select("owner").distinct().limit(3).collect()
-    except AnalysisException:
+    stored = read_if_present(lambda: spark.read.schema("owner STRING").parquet(path))
+    if stored is None:
         return
-    others = [r[0] for r in owners if r[0] is not None and r[0] != checkpoint]
+    others = [r[0] for r in stored.select("owner").distinct().limit(3).collect() if r[0] is not None and r[0] != checkpoint]
     if others:
         raise ValueError(f"output {path} belongs to checkpoint {others[0]}, not {checkpoint}")
 

@@ -50,16 +50,16 @@ def test_status_ingest_quarantines_raw_lines(spark, scratch):
     assert result.n_quarantined == 2
 
 
-MEASURES = ["1,23,5600,5", "1,27,5000,10", "2,30,5800,7", "2,45,5800,7", "2,28,5800,7", "3,24,6900,5"]
+MEASURES = ["4,10,70,3", "9,1,12,-6", "4,15,95,8", "9,1,40,2", "9,3,40,2", "6,50,11,0"]
 
 
 def test_measure_stats_golden(spark):
     stats = {r.id: (r.max_y, r.min_z, r.avg_x) for r in measure_jobs.strict_measure_stats(lines(spark, MEASURES)).collect()}
-    assert stats[1] == (5600, 5, 25.0) and stats[3] == (6900, 5, 24.0)
-    assert stats[2][:2] == (5800, 7) and abs(stats[2][2] - 103 / 3) < 1e-12
+    assert stats[4] == (95, 3, 12.5) and stats[6] == (11, 0, 50.0)
+    assert stats[9][:2] == (40, -6) and abs(stats[9][2] - 5 / 3) < 1e-12
     report = {r.id: r.line for r in M.measure_report(M.require_valid_measures(lines(spark, MEASURES))).collect()}
-    assert report[2] == "ID 2, max(y)=5800, min(z)=7, avg(x)=34.333333"
-    assert report[1] == "ID 1, max(y)=5600, min(z)=5, avg(x)=25.000000"
+    assert report[9] == "ID 9, max(y)=40, min(z)=-6, avg(x)=1.666667"
+    assert report[4] == "ID 4, max(y)=95, min(z)=3, avg(x)=12.500000"
 
 
 def test_measure_lenient_forms(spark):
@@ -129,11 +129,11 @@ def test_measure_stats_job_writes_report(spark, scratch):
         f.write("\n".join(MEASURES))
     report = os.path.join(scratch, "report")
     stats = {r.id: r.max_y for r in measure_jobs.measure_stats_job(spark, src, report).collect()}
-    assert stats == {1: 5600, 2: 5800, 3: 6900}
+    assert stats == {4: 95, 6: 11, 9: 40}
     assert [r.value for r in spark.read.text(report).collect()] == [
-        "ID 1, max(y)=5600, min(z)=5, avg(x)=25.000000",
-        "ID 2, max(y)=5800, min(z)=7, avg(x)=34.333333",
-        "ID 3, max(y)=6900, min(z)=5, avg(x)=24.000000",
+        "ID 4, max(y)=95, min(z)=3, avg(x)=12.500000",
+        "ID 6, max(y)=11, min(z)=0, avg(x)=50.000000",
+        "ID 9, max(y)=40, min(z)=-6, avg(x)=1.666667",
     ]
 
 

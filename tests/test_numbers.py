@@ -9,7 +9,7 @@ from tally.plans import numbers as plans
 from tally.sinks.text import read_pairs, write_pairs
 from tally.sources.text import int_range
 
-PAIRS = [("coffee", 1), ("coffee", 3), ("panda", 4), ("coffee", 5), ("street", 2), ("panda", 5)]
+PAIRS = [("reed", 7), ("lamp", 10), ("reed", 8), ("moss", -4), ("lamp", 20)]
 
 
 def test_integer_range_summary(spark):
@@ -51,13 +51,13 @@ def test_list_summary_with_nulls_and_short_lists(spark):
 def test_mean_by_key_and_pair_text_round_trip(spark, scratch):
     pairs = spark.createDataFrame(PAIRS + [("x,y", None)], "key STRING, value BIGINT")
     means = {r.key: r.mean for r in N.mean_by_key(pairs).collect()}
-    assert means == {"coffee": 3.0, "panda": 4.5, "street": 2.0, "x,y": None}
+    assert means == {"lamp": 15.0, "moss": -4.0, "reed": 7.5, "x,y": None}
     out = os.path.join(scratch, "pairs")
     write_pairs(N.mean_by_key(pairs), "key", "mean", out)
     lines = sorted(r.value for r in spark.read.text(out).collect())
-    assert lines == ["(coffee,3.0)", "(panda,4.5)", "(street,2.0)", "(x,y,null)"]
+    assert lines == ["(lamp,15.0)", "(moss,-4.0)", "(reed,7.5)", "(x,y,null)"]
     back = {r.key: r.mean for r in read_pairs(spark, out, "key", "mean").collect()}
-    assert back == {"coffee": "3.0", "panda": "4.5", "street": "2.0", "x,y": "null"}
+    assert back == {"lamp": "15.0", "moss": "-4.0", "reed": "7.5", "x,y": "null"}
     with pytest.raises(Exception):
         write_pairs(N.mean_by_key(pairs), "key", "mean", out)
 
@@ -140,3 +140,21 @@ def test_spread_only_splits_under_partitioned_inputs(spark):
     assert spread.rdd.getNumPartitions() == 4 and spread.count() == 1000
     many = spark.range(0, 1000, 1, 6)
     assert layout.spread(many, 4) is many
+
+
+def test_partition_layout_report_keeps_every_row(spark, small_tables):
+    rows = plans.partition_layout_report(spark, small_tables).collect()
+    table = spark.read.parquet(f"{small_tables}/number_lists.parquet")
+    held = {}
+    for r in rows:
+        held.setdefault(r.step, {})[r.partition_id] = r.n_rows
+    assert {k: sorted(v) for k, v in held.items()} == {"union": list(range(5)), "compact": [0, 1, 2], "rebalance": list(range(10))}
+    assert {sum(v.values()) for v in held.values()} == {table.count()}
+    assert sum(held["union"][i] for i in range(3)) == table.where("pos % 2 = 0").count()
+
+
+def test_six_decimal_text_at_the_smallest_sum(spark):
+    from tally.functions.formatting import fixed6
+
+    row = spark.range(1).select(fixed6(F.lit(-(2**63)).cast("bigint"), F.lit(1).cast("bigint")).alias("text")).first()
+    assert row.text == "-9223372036854775808.000000"

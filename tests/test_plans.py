@@ -47,5 +47,11 @@ def test_report_totals_reuse_the_ranking_aggregation(spark, tables):
     assert "ReusedExchange" in plan(text.word_count_report(spark, tables))
 
 
+def test_words_are_counted_before_the_stop_list_joins(spark, tables):
+    tree = plan(text.stopword_token_audit(spark, tables)).split("== Initial Plan ==")[0].splitlines()
+    places = lambda name: [i for i, line in enumerate(tree) if name in line]
+    assert places("BroadcastHashJoin")[0] < places("HashAggregate")[-1]
+
+
 def test_global_ranking_joins_small_offsets(spark, tables):
     assert "BroadcastHashJoin" in plan(text.ranked_word_counts(spark, tables))

@@ -31,6 +31,7 @@ BATCH = {
     "vocabulary_size": (text.vocabulary_size, text.VOCABULARY_SIZE_SQL),
     "stopword_token_audit": (text.stopword_token_audit, text.STOPWORD_TOKEN_AUDIT_SQL),
     "status_log_ingest": (logs.status_log_ingest, logs.STATUS_LOG_INGEST_SQL),
+    "log_status_report_lines": (logs.log_status_report_lines, logs.LOG_STATUS_REPORT_LINES_SQL),
     "status_counts": (logs.status_counts, logs.STATUS_COUNTS_SQL),
     "status_code_distribution": (logs.status_code_distribution, logs.STATUS_CODE_DISTRIBUTION_SQL),
     "status_counts_by_host": (logs.status_counts_by_host, logs.STATUS_COUNTS_BY_HOST_SQL),

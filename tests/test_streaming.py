@@ -3,6 +3,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tally.streaming import batch_sql, counters, history, partition_writer, running
@@ -16,9 +17,10 @@ MS = [int((T0 + dt.timedelta(minutes=i)).timestamp() * 1000) for i in range(4)]
 PER_BATCH = {(MS[0], "a"): 2, (MS[0], "b"): 1, (MS[1], "b"): 1, (MS[1], "c"): 1, (MS[3], "a"): 1}
 
 
-def land(folder, index):
+def land(folder, index, again=False):
     """Write arrival batch ``index`` as its own Parquet file (made-up stream rows)."""
     os.makedirs(folder, exist_ok=True)
+    extra = f"-again{len(os.listdir(folder))}" if again else ""
     arrived = T0 + dt.timedelta(minutes=index, seconds=5)
     table = pa.table(
         {
@@ -30,7 +32,7 @@ def land(folder, index):
             "value": [BATCHES[index]],
         }
     )
-    path = os.path.join(folder, f"batch-{index}.parquet")
+    path = os.path.join(folder, f"batch-{index}{extra}.parquet")
     pq.write_table(table, path)
     os.utime(path, (1_000_000 + index, 1_000_000 + index))
 
@@ -127,6 +129,12 @@ def test_counter_store_is_replay_safe(spark, scratch):
     packed = os.path.join(scratch, "packed")
     counters.compact_store(spark, store, packed)
     assert {r.word: r.total for r in counters.read_counters(spark, packed).collect()} == got
+    drop_last_commit(ck)  # the stream goes on with a replay of a batch that is already folded in
+    run_to_end(counters.start_counter_stream(spark, stream(spark, landing), packed, ck))
+    for _ in range(2):
+        land(landing, 1, again=True)
+        run_to_end(counters.start_counter_stream(spark, stream(spark, landing), packed, ck))
+    assert {r.word: r.total for r in counters.read_counters(spark, packed).collect()} == {"a": 13, "b": 4, "c": 3, "z": 1}
     other = os.path.join(scratch, "other-ck")
     try:
         counters.start_counter_stream(spark, stream(spark, landing), store, other, initial)
@@ -161,6 +169,15 @@ def test_partition_writer_one_client_per_partition(spark, scratch):
     assert {(r.batch_time_ms, r.word): r.cnt for r in got.collect()} == PER_BATCH
 
 
+def test_failed_partition_leaves_no_rows(spark, scratch):
+    client = partition_writer.json_lines_factory(scratch)(0, 0)
+    client.write(1, "kept back", 1)
+    client.discard()
+    assert os.listdir(os.path.join(scratch, "batch_id=0")) == []
+    with pytest.raises(Exception):
+        partition_writer.json_lines_factory("nowhere://host/store")(0, 0)
+
+
 def test_socket_source_is_declared_without_connecting(spark):
     df = read_socket_lines(spark, "localhost", 9999)
     assert df.isStreaming and df.columns == ["arrived_at", "value"]
@@ -186,6 +203,13 @@ def test_compacted_history_reads_the_same(spark, scratch):
     assert sorted(history.read_history(spark, packed).collect()) == sorted(history.read_history(spark, out).collect())
     assert sorted(history.read_batch_stats(spark, packed).collect()) == sorted(history.read_batch_stats(spark, out).collect())
     assert len([n for n in os.listdir(os.path.join(packed, "history")) if n.startswith("batch_id=")]) == 1
+    drop_last_commit(ck)
+    run_to_end(history.start_word_history(stream(spark, landing), packed, ck))
+    for _ in range(6):  # more micro-batches than were folded
+        land(landing, 1, again=True)
+        run_to_end(history.start_word_history(stream(spark, landing), packed, ck))
+    got = {(r.batch_time_ms, r.word): r.cnt for r in history.read_history(spark, packed).collect()}
+    assert got == PER_BATCH | {(MS[1], "b"): 7, (MS[1], "c"): 7}
 
 
 def test_processing_time_trigger_picks_up_new_files(spark, scratch):
