@@ -106,8 +106,9 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, matrix: np.ndarray, k: in
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in _parts(batches):
-                for i, bins, counts in _heads(_scores(shared.value, batch[vector_col]), *edges.value, wanted):
-                    yield pd.DataFrame({"query": i, "bin": bins, "n": counts})
+                query, bins, n = zip(*_heads(_scores(shared.value, batch[vector_col]), *edges.value, wanted))
+                query = np.repeat(query, [len(b) for b in bins])
+                yield pd.DataFrame({"query": query, "bin": np.concatenate(bins), "n": np.concatenate(n)})
 
         counted = candidates.mapInPandas(count, "query int, bin int, n bigint").groupBy("query", "bin").agg(F.sum("n").alias("n"))
         above = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("bin")))
@@ -126,11 +127,11 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, matrix: np.ndarray, k: in
         for batch in _parts(batches):
             scores = _scores(shared.value, batch[vector_col])
             own = batch[id_col].to_numpy()
-            for i, row in enumerate(scores):
-                at = np.flatnonzero(row >= least.value[i])
-                # Many vectors can tie at the k-th score; no task needs more than the first k of them.
-                at = at[np.lexsort((own[at], -row[at]))[:wanted]]
-                yield pd.DataFrame({"query": i, id_col: own[at], "score": row[at]})
+            query, at = np.nonzero(scores >= least.value[:, None])
+            found = pd.DataFrame({"query": query, id_col: own[at], "score": scores[query, at]})
+            # Many vectors can tie at the k-th score; no task needs more than the first k of them.
+            found = found.sort_values(["query", "score", id_col], ascending=[True, False, True])
+            yield found.groupby("query").head(wanted)
 
     kept = candidates.mapInPandas(keep, f"query int, {id_col} bigint, score bigint")
     own = [(i, int(q), int(s)) for i, (q, s) in enumerate(zip(ids, (matrix * matrix).sum(axis=1)))]
