@@ -55,7 +55,9 @@ def test_word_hashes_do_not_depend_on_blocks():
     assert hashes[0] == hashes[3] and len(set(hashes[4:].tolist())) == 1 and hashes[4] == hashes[1]
 
 
-def test_linked_documents_match_brute_force(spark, documents):
+@pytest.mark.parametrize("block", [4_096, 3])
+def test_linked_documents_match_brute_force(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     got = sorted(map(tuple, ngram_join.link_documents(documents, 4, 85).collect()))
     rows = [(r.doc_id, words_of(r.text)) for r in documents.collect()]
     sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for _, w in rows]
