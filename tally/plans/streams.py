@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.session import run_folder
 from tally.sources.tables import read_table
-from tally.streaming import batch_sql, counters, history, partition_writer, running
+from tally.streaming import batch_sql, counters, history, ingest, partition_writer, running
 from tally.streaming.source import read_line_stream, table_stream_path
 from tally.streaming.writes import run_to_end
 
@@ -97,6 +97,43 @@ def stream_batch_sql_word_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return batch_sql.read_batch_sql(spark, f"{folder}/out")
 
 
+def stream_rising_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per hour, the ``k`` words whose share of all tokens grew most against the hour before."""
+    out, _ = _history(spark, tables_dir, "stream-rising-words")
+    return history.rising_words(history.read_history(spark, out), k)
+
+
+def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream's lines landed in a table, each message once."""
+    folder = run_folder(spark, "stream-line-ingest")
+    run_to_end(ingest.start_line_ingest(_stream(spark, tables_dir), f"{folder}/lines", f"{folder}/checkpoint"))
+    return ingest.read_lines_once(spark, f"{folder}/lines")
+
+
+def stream_counter_compaction(spark: SparkSession, tables_dir: str, cut: str = "2026-03-02 09:00:00+00:00") -> DataFrame:
+    """Counter totals of a stream whose store is compacted at ``cut``: ``word, total_at_cut, total``.
+
+    The recording is played back in two portions.  Between them the store is
+    compacted, and the same stream goes on in the compacted store.
+    """
+    folder = run_folder(spark, "stream-counter-compaction")
+    landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
+    recorded = read_table(spark, tables_dir, "stream_lines")
+    early = F.coalesce(F.date_trunc("minute", "arrived_at") < F.lit(cut).cast("timestamp"), F.lit(False))
+
+    def play(portion: DataFrame, store: str, initial: DataFrame | None = None) -> None:
+        portion.write.mode("append").parquet(landing)
+        run_to_end(counters.start_counter_stream(spark, read_line_stream(spark, landing), store, checkpoint, initial))
+
+    play(recorded.where(early), f"{folder}/store", read_table(spark, tables_dir, "word_counters"))
+    counters.compact_store(spark, f"{folder}/store", f"{folder}/compacted")
+    at_cut = counters.read_counters(spark, f"{folder}/compacted").withColumnRenamed("total", "total_at_cut")
+    play(recorded.where(~early), f"{folder}/compacted")
+    total = counters.read_counters(spark, f"{folder}/compacted")
+    both = at_cut.unionByName(total, allowMissingColumns=True)
+    return both.groupBy("word").agg(F.max("total_at_cut").alias("total_at_cut"), F.max("total").alias("total"))
+
+
 def stream_counter_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter store seeded from ``word_counters`` plus every word of the stream."""
     folder = run_folder(spark, "stream-counters")
@@ -161,4 +198,26 @@ s AS (SELECT word, count(*) AS cnt FROM st GROUP BY word)
 SELECT coalesce(w.word, s.word) AS word, CAST(coalesce(w.total, 0) + coalesce(s.cnt, 0) AS BIGINT) AS total
 FROM word_counters w FULL OUTER JOIN s ON w.word = s.word"""
 
+STREAM_COUNTER_COMPACTION_SQL = f"""WITH {STREAM_TOKENS_CTE},
+s AS (SELECT word, count(*) AS cnt, count(*) FILTER (WHERE batch_time < TIMESTAMPTZ '2026-03-02 09:00:00+00') AS early
+      FROM st GROUP BY word)
+SELECT coalesce(w.word, s.word) AS word,
+       CASE WHEN w.total IS NOT NULL OR early > 0 THEN CAST(coalesce(w.total, 0) + coalesce(early, 0) AS BIGINT) END AS total_at_cut,
+       CAST(coalesce(w.total, 0) + coalesce(s.cnt, 0) AS BIGINT) AS total
+FROM word_counters w FULL OUTER JOIN s ON w.word = s.word"""
+
+STREAM_LINE_INGEST_SQL = """
+SELECT msg_id, source, seq, CAST(sent_at AS TIMESTAMP) AS sent_at, CAST(arrived_at AS TIMESTAMP) AS arrived_at, value
+FROM (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY arrived_at) AS n FROM stream_lines) WHERE n = 1"""
+
+STREAM_RISING_WORDS_SQL = f"""WITH {STREAM_TOKENS_CTE},
+h AS (SELECT date_trunc('hour', batch_time) AS hour, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM bc GROUP BY ALL),
+n AS (SELECT hour, CAST(sum(cnt) AS HUGEINT) AS size FROM h GROUP BY hour),
+g AS (SELECT h.hour, h.word, h.cnt, coalesce(p.cnt, 0) AS prev_cnt, n.size, m.size AS prev_size,
+             h.cnt * m.size - coalesce(p.cnt, 0) * n.size AS grown
+      FROM h JOIN n ON n.hour = h.hour JOIN n m ON m.hour = h.hour - INTERVAL 1 HOUR
+      LEFT JOIN h p ON p.hour = m.hour AND p.word = h.word),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY grown DESC, word) AS INTEGER) AS rank FROM g WHERE grown > 0)
+SELECT CAST(hour AS TIMESTAMP) AS hour, rank, word, cnt, prev_cnt, cnt / size - prev_cnt / prev_size AS gain FROM r WHERE rank <= 10"""
+
 STREAM_PARTITION_WRITER_SQL = STREAM_BATCH_WORD_COUNTS_SQL

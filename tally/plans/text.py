@@ -232,6 +232,22 @@ def stopword_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("path", "total_words", "stop_words", share.alias("share"))
 
 
+def stopword_list_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each stop word occurs, and which words of most files the list lacks.
+
+    ``word, listed, cnt, n_files``: every entry of the list, and every other clean
+    token that occurs in more than half of all files.
+    """
+    used = word_counts_by_file(spark, tables_dir).groupBy("word").agg(
+        F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("n_files")
+    )
+    n_all = _lines(spark, tables_dir, "path").distinct().select(F.count(F.lit(1))).scalar()
+    entries = W.stopword_set(_stop(spark, tables_dir)).withColumn("listed", F.lit(True))
+    found = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    reviewed = used.join(entries, "word", "full").where(F.col("listed") | (2 * F.col("n_files") > n_all))
+    return reviewed.select("word", F.coalesce("listed", F.lit(False)).alias("listed"), found("cnt"), found("n_files"))
+
+
 def vocabulary_size_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file path: lines, space tokens, distinct space tokens.
 
@@ -350,6 +366,12 @@ SELECT p.path, coalesce(total_words, 0) AS total_words, coalesce(stop_words, 0)
        CASE WHEN coalesce(total_words, 0) > 0 THEN stop_words / total_words END AS share
 FROM p LEFT JOIN a USING (path)"""
 
+STOPWORD_LIST_REVIEW_SQL = f"""WITH {CLEAN_TOKENS_CTE},
+u AS (SELECT word, count(*) AS cnt, count(DISTINCT coalesce('p' || path, '')) AS n_files FROM clean_tok GROUP BY word),
+f AS (SELECT count(*) AS n_all FROM (SELECT DISTINCT path FROM text_lines))
+SELECT stop.word, true AS listed, coalesce(cnt, 0) AS cnt, coalesce(n_files, 0) AS n_files FROM stop LEFT JOIN u USING (word)
+UNION ALL SELECT word, false, cnt, n_files FROM u, f WHERE 2 * n_files > n_all AND word NOT IN (SELECT word FROM stop)"""
+
 VOCABULARY_SIZE_BY_FILE_SQL = f"""WITH {SPACE_TOKENS_CTE},
 l AS (SELECT path, count(*) AS n_lines FROM text_lines GROUP BY path),
 t AS (SELECT path, count(*) AS n_tokens, count(DISTINCT word) AS n_words FROM space_tok GROUP BY path)

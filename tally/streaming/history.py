@@ -33,6 +33,7 @@ BATCHES_SCHEMA = "batch_time_ms BIGINT, n_lines BIGINT, n_tokens BIGINT, sketch
 DEFAULT_LG_K = 14
 # The batch id of compacted rows; micro-batches count from 0.
 COMPACTED = -1
+HOUR_MS = 3_600_000
 
 
 def _trigger(writer, trigger: dict | None):
@@ -228,6 +229,32 @@ def cumulative_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def rising_words(history: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC hour, the ``k`` words whose share of all tokens grew most against the hour before.
+
+    ``hour, rank, word, cnt, prev_cnt, gain``.  Only words with a gain above 0 are
+    ranked, and only hours that follow an hour with tokens.  Gains are compared as
+    exact fractions; ties go to the smaller word.
+    """
+    hour = F.col("batch_time_ms") - F.pmod("batch_time_ms", F.lit(HOUR_MS))
+    none = F.lit(0).cast("bigint")
+
+    def row(hour_ms, cnt, prev_cnt):
+        return F.struct(hour_ms.alias("hour_ms"), F.col("word"), cnt.alias("cnt"), prev_cnt.alias("prev_cnt"))
+
+    # Each count serves its own hour and, as the earlier count, the next one.
+    both = history.select(F.inline(F.array(row(hour, F.col("cnt"), none), row(hour + HOUR_MS, none, F.col("cnt")))))
+    words = both.groupBy("hour_ms", "word").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+    sizes = both.groupBy("hour_ms").agg(F.sum("cnt").alias("size"), F.sum("prev_cnt").alias("prev_size"))
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("cnt", "prev_cnt", "size", "prev_size")}
+    grown = words.join(sizes.where("size > 0 and prev_size > 0"), "hour_ms").withColumn(
+        "grown", exact["cnt"] * exact["prev_size"] - exact["prev_cnt"] * exact["size"]
+    )
+    ranked = top_k_per_group(grown.where("grown > 0"), ["hour_ms"], k, [F.desc("grown"), F.asc("word")])
+    gain = F.col("grown").cast("double") / (F.col("size").cast("double") * F.col("prev_size"))
+    return ranked.select(F.timestamp_millis("hour_ms").alias("hour"), "rank", "word", "cnt", "prev_cnt", gain.alias("gain"))
+
+
 def word_snapshots(history: DataFrame, batches: DataFrame) -> DataFrame:
     """After every minute, each word seen so far with its cumulative count.
 

@@ -15,8 +15,10 @@ minute's occurrences reach: ``first_total .. last_total``.  That one row per
 the state store.  The per-minute totals can also be computed without Python
 state from the per-minute history (``tally.streaming.history.cumulative_counts``).
 
-A word's rows reach the state function in Arrow chunks, so a very frequent
-word is counted chunk by chunk without holding its occurrences in memory.
+Each task first counts its tokens per word and minute, so a very frequent word
+reaches its state function as one row per Arrow chunk and minute.  A minute can
+arrive late, or in several micro-batches: the readers add up what each minute
+holds and number the totals in the order of time, whatever order files came in.
 For large vocabularies, configure the RocksDB state store provider.
 """
 
@@ -27,14 +29,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.functions.tokens import space_tokens
-from tally.streaming.history import batch_lines
+from tally.streaming.history import batch_lines, cumulative_counts
 from tally.streaming.writes import check_owner, overwrite_batch, start_query
 
 # The state function runs in Python tasks; ship it by value so executors need
@@ -44,26 +47,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RANGES_SCHEMA = "word STRING, batch_time_ms BIGINT, first_total BIGINT, last_total BIGINT"
 STATE_SCHEMA = "total BIGINT"
 STORED_SCHEMA = f"{RANGES_SCHEMA}, batch_id BIGINT"
+# Occurrences of one word and minute that are listed together.
+LISTED = 10_000
+
+
+def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``word, batch_time_ms, n``: the occurrences in each chunk of tokens."""
+    for batch in batches:
+        counted = pa.Table.from_batches([batch]).group_by(["word", "batch_time_ms"]).aggregate([([], "count_all")])
+        yield from counted.select(["word", "batch_time_ms", "count_all"]).rename_columns(["word", "batch_time_ms", "n"]).to_batches()
 
 
 def advance_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add one word's occurrences of this micro-batch to its running total.
+    """Add one word's counts of this micro-batch to its running total.
 
-    Occurrences are counted per minute, minutes are taken in time order, and
-    each minute gets the range of totals its occurrences reach.
+    Minutes are taken in time order, and each gets the range of totals that its
+    occurrences reach.
     """
     minutes, counts = [], []
     for chunk in chunks:
-        m, c = np.unique(chunk["batch_time_ms"].to_numpy(), return_counts=True)
-        minutes.append(m)
-        counts.append(c)
+        minutes.append(chunk["batch_time_ms"].to_numpy())
+        counts.append(chunk["n"].to_numpy())
     if not minutes:
         return
-    minute = np.concatenate(minutes)
-    count = np.concatenate(counts)
-    if len(minutes) > 1:
-        minute, inverse = np.unique(minute, return_inverse=True)
-        count = np.bincount(inverse, weights=count).astype(np.int64)
+    minute, inverse = np.unique(np.concatenate(minutes), return_inverse=True)
+    count = np.bincount(inverse, weights=np.concatenate(counts)).astype(np.int64)
     if len(minute) == 0:
         return
     prior = state.get[0] if state.exists else 0
@@ -82,7 +90,8 @@ def advance_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 def running_ranges(stream: DataFrame) -> DataFrame:
     """The stateful transformation: ``word, batch_time_ms, first_total, last_total``."""
     tokens = batch_lines(stream).select("batch_time_ms", F.explode(space_tokens(F.col("value"))).alias("word"))
-    return tokens.groupBy("word").applyInPandasWithState(
+    counted = tokens.select("word", "batch_time_ms").mapInArrow(count_chunks, "word STRING, batch_time_ms BIGINT, n BIGINT")
+    return counted.groupBy("word").applyInPandasWithState(
         advance_totals, RANGES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -111,17 +120,23 @@ def start_running_totals(
     return start_query(writer, spark, state_partitions)
 
 
-def _stored(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(STORED_SCHEMA).parquet(output)
+def _minute_counts(spark: SparkSession, output: str) -> DataFrame:
+    """What each minute holds of a word, over all micro-batches: ``batch_time_ms, word, cnt``."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(output)
+    return stored.groupBy("batch_time_ms", "word").agg(F.sum(F.col("last_total") - F.col("first_total") + 1).alias("cnt"))
 
 
 def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
     """One row per occurrence: ``batch_time, word, total`` (the running total it reached)."""
-    ranges = _stored(spark, output)
-    return ranges.select(
+    per_word = Window.partitionBy("word").orderBy("batch_time_ms").rowsBetween(Window.unboundedPreceding, 0)
+    reached = _minute_counts(spark, output).withColumn("last", F.sum("cnt").over(per_word))
+    # In two steps, so that no single array lists all occurrences of a frequent word.
+    step = F.lit(LISTED).cast("bigint")
+    starts = reached.select("batch_time_ms", "word", "last", F.explode(F.sequence(F.col("last") - F.col("cnt") + 1, "last", step)).alias("start"))
+    return starts.select(
         F.timestamp_millis("batch_time_ms").alias("batch_time"),
         "word",
-        F.explode(F.sequence("first_total", "last_total")).alias("total"),
+        F.explode(F.sequence("start", F.least(F.col("start") + LISTED - 1, "last"))).alias("total"),
     )
 
 
@@ -136,11 +151,5 @@ def read_state_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def read_update_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Per minute and word that occurred in it: ``batch_time, word, total`` so far.
-
-    A minute split over two micro-batches has two rows; the later total wins.
-    """
-    ranges = _stored(spark, output)
-    return ranges.groupBy("batch_time_ms", "word").agg(F.max("last_total").alias("total")).select(
-        F.timestamp_millis("batch_time_ms").alias("batch_time"), "word", "total"
-    )
+    """Per minute and word that occurred in it: ``batch_time, word, total`` so far."""
+    return cumulative_counts(_minute_counts(spark, output))

@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from tally.plans import logs, measures, numbers, streams, text
@@ -18,6 +19,7 @@ BATCH = {
     "word_counts_by_file": (text.word_counts_by_file, text.WORD_COUNTS_BY_FILE_SQL),
     "top_words_by_file": (text.top_words_by_file, text.TOP_WORDS_BY_FILE_SQL),
     "stopword_share_by_file": (text.stopword_share_by_file, text.STOPWORD_SHARE_BY_FILE_SQL),
+    "stopword_list_review": (text.stopword_list_review, text.STOPWORD_LIST_REVIEW_SQL),
     "vocabulary_size_by_file": (text.vocabulary_size_by_file, text.VOCABULARY_SIZE_BY_FILE_SQL),
     "space_tokens": (text.space_tokens, text.SPACE_TOKENS_SQL),
     "clean_tokens": (text.clean_tokens, text.CLEAN_TOKENS_SQL),
@@ -55,6 +57,9 @@ STREAMS = {
     "stream_word_history": (streams.stream_word_history, streams.STREAM_WORD_HISTORY_SQL),
     "stream_history_wide": (streams.stream_history_wide, streams.STREAM_HISTORY_WIDE_SQL),
     "stream_batch_top_words": (streams.stream_batch_top_words, streams.STREAM_BATCH_TOP_WORDS_SQL),
+    "stream_counter_compaction": (streams.stream_counter_compaction, streams.STREAM_COUNTER_COMPACTION_SQL),
+    "stream_line_ingest": (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
+    "stream_rising_words": (streams.stream_rising_words, streams.STREAM_RISING_WORDS_SQL),
     "stream_partition_writer": (streams.stream_partition_writer, streams.STREAM_PARTITION_WRITER_SQL),
 }
 
@@ -74,7 +79,7 @@ def canonical(value):
         return tuple(value)
     if hasattr(value, "tolist") and not isinstance(value, str):
         return tuple(value.tolist())
-    if isinstance(value, float) and math.isnan(value):
+    if value is pd.NaT or isinstance(value, float) and math.isnan(value):
         return None
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime().replace(tzinfo=None)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tally.streaming import batch_sql, counters, history, partition_writer, running
+from tally.streaming import batch_sql, counters, history, ingest, partition_writer, running, user_sql
 from tally.streaming.source import read_line_stream, read_socket_lines
 from tally.streaming.writes import run_to_end
 
@@ -156,6 +156,56 @@ def test_batch_sql_per_arrival_batch(spark, scratch):
     assert res == [(MS[0], 2), (MS[1], 1)]
 
 
+def test_user_sql_results_are_stored_per_batch(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    for i in range(4):
+        land(landing, i)
+    run_to_end(user_sql.start_user_sql(read_line_stream(spark, landing), out, ck))
+    got = {(as_ms(r.batch_time), r.word): r.total for r in user_sql.read_user_sql(spark, out).collect()}
+    assert got == PER_BATCH
+
+
+@pytest.mark.parametrize(
+    "sql, expected",
+    [
+        ("WITH c AS (SELECT word, COUNT(*) AS n FROM words GROUP BY word) SELECT max(n) FROM c", [[(2,)], [(1,)]]),
+        ("SELECT COUNT(*) FROM words -- all tokens", [[(3,)], [(1,)]]),
+        ("/* most */ WITH c AS (SELECT max(word) AS w FROM words) SELECT w FROM c", [[("b",)], [("b",)]]),
+        ("SELECT word, COUNT(*) / (SELECT COUNT(*) FROM words) FROM words WHERE word = 'b' GROUP BY word", [[("b", 1 / 3)], [("b", 1.0)]]),
+        ("SELECT word, COUNT(*) FROM words GROUP BY ROLLUP(word) ORDER BY 2 DESC, 1 DESC", [[(None, 3), ("a", 2), ("b", 1)], [("b", 1), (None, 1)]]),
+        ("SELECT word FROM words WHERE word IN (SELECT max(word) FROM words)", [[("b",)], [("b",)]]),
+    ],
+)
+def test_any_sql_runs_on_the_words_of_each_batch(spark, sql, expected):
+    lines = spark.createDataFrame([(MS[0], "a b a"), (MS[1], "b")], "batch_time_ms BIGINT, value STRING")
+    assert [[tuple(r) for r in result.collect()] for _, result in user_sql.run_user_sql(lines, sql)] == expected
+    assert not spark.catalog.tableExists("words")
+
+
+def test_running_totals_follow_time_when_files_come_late(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    land_rows(landing, "first.parquet", [(1, 0, "a a")], 0)
+    land_rows(landing, "second.parquet", [(0, 0, "a b")], 1)
+    run_to_end(running.start_running_totals(stream(spark, landing), out, ck))
+    occ = sorted((as_ms(r.batch_time), r.word, r.total) for r in running.read_running_counts(spark, out).collect())
+    assert occ == [(MS[0], "a", 1), (MS[0], "b", 1), (MS[1], "a", 2), (MS[1], "a", 3)]
+    upd = sorted((as_ms(r.batch_time), r.word, r.total) for r in running.read_update_counts(spark, out).collect())
+    assert upd == [(MS[0], "a", 1), (MS[0], "b", 1), (MS[1], "a", 3)]
+
+
+def test_a_message_is_landed_once(spark, scratch):
+    landing, table, ck = (os.path.join(scratch, n) for n in ("in", "table", "ck"))
+    land(landing, 0)
+    land(landing, 1)
+    land(landing, 0, again=True)
+    run_to_end(ingest.start_line_ingest(stream(spark, landing), table, ck))
+    drop_last_commit(ck)
+    land(landing, 2)
+    run_to_end(ingest.start_line_ingest(stream(spark, landing), table, ck))
+    assert spark.read.parquet(table).count() == 3
+    assert sorted((r.msg_id, r.value) for r in ingest.read_lines_once(spark, table).collect()) == list(enumerate(BATCHES[:3]))
+
+
 def test_partition_writer_one_client_per_partition(spark, scratch):
     landing, folder, ck = (os.path.join(scratch, n) for n in ("in", "store", "ck"))
     for i in range(4):
