@@ -99,23 +99,45 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
-def test_repeated_lines_match_brute_force(spark, documents):
-    once = documents.dropDuplicates(["doc_id"])
-    got = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(once).collect()}
+def removed_lines(rows):
+    """What ``repeated_lines`` must remove of ``(doc_id, text)`` rows, by comparing every line with all kept ones."""
     kept, expected, known = [], set(), {}
-    for r in sorted(once.collect()):
-        for i, line in enumerate((r.text or "").split("\n")):
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+        for i, line in enumerate((text or "").split("\n")):
             own = frozenset(words_of(line))
             if own:
                 gone = known.get(own, any(100 * len(own & k) >= 80 * len(own | k) for k in kept))
                 known[own] = True
-                expected |= {(r.doc_id, i)} if gone else set()
+                expected |= {(doc_id, i)} if gone else set()
                 kept += [] if gone else [own]
-    assert got == expected
+    return expected
+
+
+def test_repeated_lines_match_brute_force(spark, documents):
+    once = documents.dropDuplicates(["doc_id"])
+    got = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(once).collect()}
+    assert got == removed_lines([(r.doc_id, r.text) for r in once.collect()])
     left = line_dedup.without_lines(once, line_dedup.repeated_lines(once))
     assert left.columns == once.columns and left.count() == once.count()
 
 
+def test_lines_under_one_frequent_word_match_brute_force(spark, monkeypatch):
+    """Similar lines that share one frequent word only, whose rows reach over several Arrow batches."""
+    monkeypatch.setattr(line_dedup, "RUN", 3)
+    rng = random.Random(12)
+    short = [" ".join([f"name{i % 40}", *rng.sample(VOCABULARY[:14], 3)]) for i in range(240)]
+    texts = short + [f"{t} own{i}" for i, t in enumerate(short)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(docs).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == removed_lines(enumerate(texts))
+
+
 def test_repeated_passages_cover_shared_text(spark):
     rng = random.Random(5)
     shared = prose(rng, 70)
