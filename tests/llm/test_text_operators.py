@@ -121,9 +121,11 @@ def test_repeated_lines_match_brute_force(spark, documents):
     assert left.columns == once.columns and left.count() == once.count()
 
 
-def test_lines_under_one_frequent_word_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("run, block, part", [(3, 16_384, 50_000), (3, 4, 60)])
+def test_lines_under_one_frequent_word_match_brute_force(spark, monkeypatch, run, block, part):
     """Similar lines that share one frequent word only, whose rows reach over several Arrow batches."""
-    monkeypatch.setattr(line_dedup, "RUN", 3)
+    for name, value in (("RUN", run), ("BLOCK", block), ("PART", part)):
+        monkeypatch.setattr(line_dedup, name, value)
     rng = random.Random(12)
     short = [" ".join([f"name{i % 40}", *rng.sample(VOCABULARY[:14], 3)]) for i in range(240)]
     texts = short + [f"{t} own{i}" for i, t in enumerate(short)]
@@ -138,6 +140,18 @@ def test_lines_under_one_frequent_word_match_brute_force(spark, monkeypatch):
     assert got == removed_lines(enumerate(texts))
 
 
+def test_lines_that_only_share_a_frequent_word_are_not_grouped(spark, monkeypatch):
+    seen, components = [], line_dedup.connected_components
+    monkeypatch.setattr(line_dedup, "RUN", 3)
+    monkeypatch.setattr(line_dedup, "connected_components", lambda edges: seen.append(components(edges)) or seen[-1])
+    shared = "all eight of these words are quite common"
+    texts = [f"{shared} own{i} other{i}" for i in range(6)] + ["common words are quite"] * 3
+    texts.append(texts[4] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i, _ in removed_lines(enumerate(texts))}
+    assert seen[0].count() == 2
+
+
 def test_repeated_passages_cover_shared_text(spark):
     rng = random.Random(5)
     shared = prose(rng, 70)
