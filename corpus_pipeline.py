@@ -46,9 +46,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the ``benchmark`` table."""
-    found = decontamination.benchmark_overlaps(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of the ``benchmark`` table.
+
+    Rows are told apart by their text, so rows without an id are searched too.
+    """
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    found = decontamination.benchmark_overlaps(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), "_text_key")
+    return keyed.join(found.select(F.col("doc_id").alias("_text_key")), "_text_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

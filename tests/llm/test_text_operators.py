@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tally.llm import byte_bpe, decontamination, language, line_dedup, ngram_join, personal_data
 from tally.llm import repeated_passages, token_counts, toxicity, vector_search
 from tally.llm.column_maps import append_columns
@@ -172,6 +173,16 @@ def test_benchmark_overlaps_allow_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_documents_without_id_lose_benchmark_passages(spark, scratch):
+    rng = random.Random(7)
+    item = prose(rng, 30)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"{prose(rng, 20)} {item}"), (None, "clean"), (None, None), (1, item), (2, prose(rng, 40))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_benchmark_documents(spark, docs, scratch)
+    assert left.columns == docs.columns and set(map(tuple, left.collect())) == {rows[1], rows[2], rows[4]}
+
+
 def test_pattern_spans_match_python(spark):
     # Made-up fragments that touch, overlap and almost match.
     parts = ["a@b.co", "%x@y.com", "@", ".", "1.2.3.4", "300.1.1.1", "5", "+1 (234) 555-6789", "4111 1111 1111 1111", " ", "é", "😀", "+", "-"]
