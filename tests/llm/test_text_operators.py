@@ -56,7 +56,7 @@ def test_word_hashes_do_not_depend_on_blocks():
     assert hashes[0] == hashes[3] and len(set(hashes[4:].tolist())) == 1 and hashes[4] == hashes[1]
 
 
-@pytest.mark.parametrize("block", [4_096, 3])
+@pytest.mark.parametrize("block", [1 << 20, 300])
 def test_linked_documents_match_brute_force(spark, documents, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
     got = sorted(map(tuple, ngram_join.link_documents(documents, 4, 85).collect()))
@@ -74,7 +74,8 @@ def test_linked_documents_match_brute_force(spark, documents, monkeypatch, block
 
 def test_parts_of_similar_sets_agree():
     rng = np.random.default_rng(3)
-    for _ in range(300):
+    low = (1 << ngram_join.CLASS_BITS) - 1
+    for _ in range(600):
         n = int(rng.integers(1, 400))
         one = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
         cut = one[: max(1, int(np.ceil(len(one) * 0.9)))]
@@ -82,7 +83,11 @@ def test_parts_of_similar_sets_agree():
         other = np.unique(np.concatenate([cut, extra]))
         overlap = len(np.intersect1d(one, other))
         if 100 * overlap >= 80 * (len(one) + len(other) - overlap):
-            assert np.intersect1d(ngram_join.part_keys(one, 80), ngram_join.part_keys(other, 80)).size
+            (keys, need), (other_keys, other_need) = ngram_join.part_keys(one, 80), ngram_join.part_keys(other, 80)
+            size_class = int(np.searchsorted(ngram_join.CLASSES, max(len(one), len(other))))
+            shared = np.intersect1d(keys, other_keys)
+            least = [int(n[n & low == size_class][0]) >> ngram_join.CLASS_BITS for n in (need, other_need)]
+            assert (shared & low == size_class).sum() >= max(least) > 0
 
 
 def test_signature_trees_join_two_sides():
