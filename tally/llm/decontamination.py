@@ -2,9 +2,10 @@
 
 Spaced seeds hash a few words at fixed distances and ignore the words between.
 A passage with replaced words still shares a seed wherever the replaced ones are
-ignored.  Documents and benchmark items that share a seed are laid over each
-other at that place, and their words are compared one by one.  Everything here
-is a DataFrame expression.
+ignored.  Short items are cut into more pieces than may hold a replaced word, so
+one piece is whole.  Where a document and an item share a seed or a piece, they
+are laid over each other at that place, and their words are compared one by one.
+Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.session import run_folder
 from tally.sources.tables import table_path
 
 # Word distances that each seed looks at.
 SEEDS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+# Items of fewer words are short.
+SHORT = 15
 # Benchmark words searched at a time; their seeds are copied to every task.
 BLOCK_WORDS = 200_000
 # Words of an item that must be laid over the document, and the share that must agree.
@@ -26,23 +30,49 @@ AGREE = 0.8
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of the words of ``text``: lower case, split at ASCII white space."""
-    words = F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r")), r"[ \t\n\x0B\f\r]+")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    """Hashes of the words of ``text``: lower case, split at ASCII white space; none if it is null."""
+    words = F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"[ \t\n\x0B\f\r]+")
+    return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(hashes: str) -> Column:
-    """All seeds of an array column of word hashes: those of the first pattern, then the second."""
-    one = lambda places: F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + p) for p in places[1:]]))
-    return F.concat(*[one(places) for places in SEEDS])
+def _seeds(words: str, patterns: dict[int, tuple[int, ...]], starts: Column | None = None) -> Column:
+    """``at, seed`` of every whole seed of an array of word hashes, or only of those at ``starts``.
+
+    A pattern's number goes into its seeds, so they differ by pattern.
+    """
+
+    def one(number: int, places: tuple[int, ...]) -> Column:
+        last = F.size(words) - places[-1]
+        seed = lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + p) for p in places])
+        all_starts = F.when(last > 0, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(all_starts if starts is None else starts, lambda i: F.struct(i.alias("at"), seed(i).alias("seed")))
+
+    return F.concat(*[one(*pattern) for pattern in patterns.items()])
+
+
+def _pieces(n: int) -> list[tuple[int, int]]:
+    """Start and length of the pieces of a short item of ``n`` words: one more than words that may be replaced."""
+    count = int(n * (1 - AGREE) + 1e-9) + 1
+    cuts = [n * i // count for i in range(count + 1)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
-def _seeded(rows: DataFrame, id_col: str) -> DataFrame:
-    """``<id>, at, seed``: every seed and the word it begins with; seeds differ by pattern."""
-    n = F.size("words")
-    placed = rows.select(id_col, n.alias("n"), F.posexplode(_seeds("words")).alias("p", "seed"))
-    pattern = (F.col("p") / F.col("n")).cast("int")
-    return placed.select(id_col, (F.col("p") - pattern * F.col("n")).alias("at"), (F.col("seed") + pattern).alias("seed"))
+SPACED = dict(enumerate(SEEDS))
+
+
+def _whole(length: int) -> dict[int, tuple[int, ...]]:
+    """The pattern of a whole piece."""
+    return {len(SEEDS) + length: tuple(range(length))}
+
+
+def _item_seeds(items: DataFrame, short_sizes: list[int]) -> DataFrame:
+    """``item_id, at, seed``: the seeds of long items, and the pieces of short ones."""
+    n = F.size("item_words")
+    seeds = F.when(n >= SHORT, _seeds("item_words", SPACED))
+    for size in short_sizes:
+        pieces = [_seeds("item_words", _whole(length), F.array(F.lit(start))) for start, length in _pieces(size)]
+        seeds = seeds.when(n == size, F.concat(*pieces))
+    return items.select("item_id", F.inline(seeds))
 
 
 def benchmark_overlaps(
@@ -55,26 +85,37 @@ def benchmark_overlaps(
     consecutive words of the item (of all its words, if it has fewer) stand in
     place.  ``n_equal`` counts the item's words that do, and ``start_word`` is
     where the item's first word would stand; it can be negative where the
-    document begins inside the item.  Null and empty texts and items of fewer
-    than seven words match nothing.  Repeated rows give one result.
+    document begins inside the item.  Items of up to four words must stand in the
+    document as they are.  Texts without words match nothing.  Repeated rows give
+    one result.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(item_text_col)).alias("item_words"))
-    items = items.where(F.size("item_words") >= 7).distinct()
-    words = documents.select(F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words")).where(F.size("words") >= 7)
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
-    blocks = max(1, -(-total // BLOCK_WORDS))
-    doc_seeds = _seeded(words, "doc_id")
+    items = items.where(F.size("item_words") > 0).distinct()
+    size = F.size("item_words")
+    sizes = items.groupBy(F.when(size < SHORT, size).alias("short")).agg(F.sum(size)).collect()  # SHORT rows at most
+    short_sizes = [n for n, _ in sizes if n is not None]
+    lengths = {length for n in short_sizes for _, length in _pieces(n)}
+    blocks = max(1, -(-sum(total for _, total in sizes) // BLOCK_WORDS))
+    patterns = SPACED if len(short_sizes) < len(sizes) else {}
+    for length in sorted(lengths):
+        patterns = patterns | _whole(length)
+    source = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    words = source.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    seeded = words.select("doc_id", F.inline(_seeds("words", patterns or SPACED)))
 
     def hits(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        seeds = _seeded(own.select("item_id", F.col("item_words").alias("words")), "item_id")
         # About BLOCK_WORDS words, however large the benchmark is.
-        seeds = F.broadcast(seeds.withColumnRenamed("at", "item_at"))
-        return doc_seeds.join(seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start_word")).distinct()
-
-    found = reduce(DataFrame.unionByName, [hits(b) for b in range(blocks)])
-    laid = found.join(items, "item_id").join(words, "doc_id")
-    equal = F.transform("item_words", lambda w, i: F.when(w == F.get("words", i + F.col("start_word")), 1).otherwise(0))
+        seeds = F.broadcast(_item_seeds(own, short_sizes).withColumnRenamed("at", "item_at"))
+        return seeded.join(seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start_word")).distinct()
+
+    # Once written, the hits have a known size: few ones go to the documents, which then needn't be shuffled.
+    folder = run_folder(documents.sparkSession, "benchmark-hits")
+    reduce(DataFrame.unionByName, [hits(b) for b in range(blocks)]).write.parquet(folder)
+    found = documents.sparkSession.read.parquet(folder).join(items, "item_id")
+    laid = source.join(found, "doc_id").withColumn("words", word_hashes(F.col("text")))
+    under = lambda i: F.when(i + F.col("start_word") >= 0, F.get("words", i + F.col("start_word")))
+    equal = F.transform("item_words", lambda w, i: F.when(w == under(i), 1).otherwise(0))
     laid = laid.select("doc_id", "item_id", "start_word", equal.alias("equal"))
     width = F.least(F.size("equal"), F.lit(WINDOW))
     count = lambda values: F.aggregate(values, F.lit(0), lambda a, x: a + x)

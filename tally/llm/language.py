@@ -9,7 +9,6 @@ all its windows.  The network is trained here, in numpy, on labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -31,7 +30,10 @@ MAX_TEXTS = 1_500
 MAX_WINDOWS = 8
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def windows(text: str | None) -> np.ndarray:
@@ -102,7 +104,7 @@ class ByteNetwork:
 
         A text without a letter, or null, is ``und`` with score 0.
         """
-        parts = [windows(t if t and _LETTER.search(t) else None) for t in texts]
+        parts = [windows(t if has_letter(t) else None) for t in texts]
         owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
         total = np.zeros((len(texts), len(self.languages)))
         if len(owner) and self.languages:
@@ -128,7 +130,7 @@ def train(labelled: Iterable[tuple[str, str]], epochs: int = 8, batch: int = 128
     rng = np.random.default_rng(seed)
     rows, languages = [], []
     for text, language in labelled:
-        if _LETTER.search(text):
+        if has_letter(text):
             own = windows(text)
             if len(own) > MAX_WINDOWS:
                 own = own[rng.choice(len(own), MAX_WINDOWS, replace=False)]

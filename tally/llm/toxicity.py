@@ -28,6 +28,7 @@ MIN_SURPRISE = 14
 # The training sample: at most so many confirmed toxic and so many unlabelled texts.
 MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 12_000
+MAX_PRIOR = 1 / 3
 
 
 def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +80,13 @@ def _telling(positive: np.ndarray, n_positive: int, unlabelled: np.ndarray, n_un
 def train(positive: list[str | None], unlabelled: list[str | None], prior: float, steps: int = 300) -> Classifier:
     """Minimise the non-negative risk of the logistic loss by full-batch Adam.
 
-    ``prior`` is the share of toxic texts among the unlabelled ones.  Without a
-    positive or an unlabelled text there is nothing to learn, and every text
-    gets the prior as its score.
+    ``prior`` is the share of toxic texts among the unlabelled ones, and counts as
+    a third at most: where most labelled texts are confirmed, that says which ones
+    were looked at.  Without a positive or an unlabelled text there is nothing to
+    learn, and every text gets the prior as its score.  So a text without any
+    telling word is never called toxic.
     """
-    prior = float(np.clip(prior, 1e-4, 1 - 1e-4))
+    prior = float(np.clip(prior, 1e-4, MAX_PRIOR))
     params = {"w": np.zeros(BUCKETS), "b": np.array([np.log(prior / (1 - prior))])}
     if not positive or not unlabelled:
         return Classifier(params["w"], float(params["b"][0]))
@@ -103,7 +106,8 @@ def train(positive: list[str | None], unlabelled: list[str | None], prior: float
             slope_p, slope_u = prior * p / n, -u / m
         pull = np.bincount(toxic[1], slope_p[toxic[0]], BUCKETS) + np.bincount(rest[1], slope_u[rest[0]], BUCKETS)
         adam.step({"w": pull * scale + 3e-4 * params["w"], "b": np.array([slope_p.sum() + slope_u.sum()])})
-    return Classifier((params["w"] * scale).astype(np.float32), float(params["b"][0]))
+    # A text without any telling word stays below one half.
+    return Classifier((params["w"] * scale).astype(np.float32), min(0.0, float(params["b"][0])) - 1e-6)
 
 
 def _sample(ids: DataFrame, id_col: str, most: int) -> DataFrame:
@@ -120,7 +124,7 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str =
     known = labels.where(usable & F.col("toxic").isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     if prior is None:
-        return train([], [], 0.5)
+        return train([], [], 0)
     toxic = _sample(known.where("toxic = 1").select(id_col), id_col, MAX_POSITIVE)
     rest = _sample(documents.where(usable).select(id_col).distinct(), id_col, MAX_UNLABELLED)
 

@@ -8,8 +8,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -119,7 +121,10 @@ def removed_lines(rows):
     return expected
 
 
-def test_repeated_lines_match_brute_force(spark, documents):
+@pytest.mark.parametrize("long, common", [(200, 64), (9, 0)])
+def test_repeated_lines_match_brute_force(spark, documents, monkeypatch, long, common):
+    monkeypatch.setattr(line_dedup, "LONG", long)
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     once = documents.dropDuplicates(["doc_id"])
     got = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(once).collect()}
     assert got == removed_lines([(r.doc_id, r.text) for r in once.collect()])
@@ -158,6 +163,14 @@ def test_lines_that_only_share_a_frequent_word_are_not_grouped(spark, monkeypatc
     assert seen[0].count() == 2
 
 
+def test_keys_of_a_line_grow_no_faster_than_its_words(spark):
+    ranks = np.arange(1 << line_dedup.BUCKET_BITS, dtype=np.uint64)
+    shared = spark.sparkContext.broadcast(ranks)
+    for n in (30, 200, 1_000, 10_000):
+        own = line_dedup._describe(shared, 80)(pa.array([" ".join(f"w{i}" for i in range(n))]))[0].to_pylist()[0][0]
+        assert len(own["words"]) * (len(own["words"]) - 1) / 2 + len(own["parts"]) <= 5 * n
+
+
 def test_repeated_passages_cover_shared_text(spark):
     rng = random.Random(5)
     shared = prose(rng, 70)
@@ -178,6 +191,29 @@ def test_benchmark_overlaps_allow_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_brute_force(spark):
+    rng = random.Random(21)
+    items = [" ".join(f"q{rng.randint(0, 999)}" for _ in range(n)) for n in range(1, 15)]
+    texts = [None, "", " \n"]
+    for item in items:
+        for replaced in range(4):
+            words = item.split()
+            for place in rng.sample(range(len(words)), min(replaced, len(words))):
+                words[place] = "other"
+            texts.append(" ".join([prose(rng, rng.randint(0, 4)), *words, prose(rng, rng.randint(0, 4))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "")], "item_id bigint, text string")
+    expected = set()
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        for j, item in enumerate(items):
+            own = item.split()
+            laid = (sum(a == b for a, b in zip(own, words[at:])) for at in range(len(words)))
+            if max(laid, default=0) * 10 >= 8 * len(own):
+                expected.add((i, j))
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()} == expected
+
+
 def test_documents_without_id_lose_benchmark_passages(spark, scratch):
     rng = random.Random(7)
     item = prose(rng, 30)
@@ -262,8 +298,8 @@ def test_network_tells_languages_apart():
     rng = random.Random(4)
     texts = [(" ".join(rng.choice(w) for _ in range(40)), n) for n, w in (("aa", ["ola", "casa", "pero"]), ("bb", ["und", "nicht", "haus"])) for _ in range(60)]
     network = language.train(texts[::2])
-    names, score = network.classify([t for t, _ in texts[1::2]] + [None, "", "12 !?"])
-    assert names == [n for _, n in texts[1::2]] + ["und"] * 3
+    names, score = network.classify([t for t, _ in texts[1::2]] + [None, "", "12 !?", "½ ² ①"])
+    assert names == [n for _, n in texts[1::2]] + ["und"] * 4
     assert ((score >= 0) & (score <= 1)).all()
 
 
@@ -276,9 +312,37 @@ def test_toxicity_learns_from_positives_and_unlabelled_texts():
     assert (model.score([prose(rng, 50) for _ in range(40)] + [None, ""]) < 0.5).all()
 
 
-def test_new_columns_replace_clashing_ones(spark, documents):
-    import pyarrow as pa
+@pytest.mark.parametrize("toxic", [[], [1], [1, 1, 1, 0]])
+def test_texts_without_evidence_are_not_toxic(spark, toxic):
+    texts = ["one plain text", "another text", None, "", "the last of them"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id bigint, toxic int")
+    model = toxicity.learn(docs, labels, F.lit(True))
+    assert toxicity.score_toxicity(docs, model).where("predicted = 1").isEmpty()
 
+
+def test_whole_pipeline_keeps_clean_documents_and_their_columns(spark, scratch):
+    rng = random.Random(31)
+    clean = [prose(rng, 60) for _ in range(12)]
+    item = prose(rng, 30)
+    texts = [*clean, clean[0], changed(rng, clean[1], 1), f"{prose(rng, 20)} {item}", "½ ²", None, ""]
+    rows = [(i, t, "xx", "here", 0.9, 1, "own") for i, t in enumerate(texts)]
+    tables = {
+        "documents": (rows, "doc_id bigint, text string, lang string, source string, score double, predicted int, text_key string"),
+        "labels": ([], "doc_id bigint, toxic int"),
+        "benchmark": ([(1, item)], "item_id bigint, text string"),
+    }
+    for name, (values, schema) in tables.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{scratch}/{name}.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, scratch)
+        assert left.columns == docs.columns and left.where("score <> 0.9 or text_key <> 'own'").isEmpty()
+    encoded = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in encoded.collect()} == {*range(12), 15, 16, 17}
+
+
+def test_new_columns_replace_clashing_ones(spark, documents):
     out = append_columns(documents, "text", "keys int", lambda texts: [pa.array([1] * len(texts), pa.int32())])
     assert out.columns == ["doc_id", "text", "keys"] and out.count() == documents.count()
 
