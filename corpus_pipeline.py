@@ -17,11 +17,17 @@ from tally.session import run_folder
 from tally.sources.tables import table_path
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """``document, text``: all columns in one, so that a stage's own columns can't clash with them."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the ``labels`` table, does not find toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.learn(docs, labels, toxicity.fold("doc_id", 5) != 0)
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    scored = toxicity.score_toxicity(_nested(docs), model)
+    return scored.where("predicted = 0").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +35,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document whose every line is repeated elsewhere goes.
     """
-    left = line_dedup.without_lines(docs.withColumn("_chars", F.length("text")), line_dedup.repeated_lines(docs))
-    emptied = (F.col("_chars") > F.length("text")) & ~F.col("text").rlike(r"\S")
-    kept = left.where(~F.coalesce(emptied, F.lit(False)))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    had_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    whole = _nested(docs).select("text", F.col("document.doc_id").alias("doc_id"), "document", had_words.alias("had_words"))
+    left = line_dedup.without_lines(whole, line_dedup.repeated_lines(docs))
+    left = left.where(~F.col("had_words") | F.col("text").rlike(r"\S"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +60,9 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Rows are told apart by their text, so rows without an id are searched too.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    found = decontamination.benchmark_overlaps(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), "_text_key")
-    return keyed.join(found.select(F.col("doc_id").alias("_text_key")), "_text_key", "left_anti").select(*docs.columns)
+    keyed = _nested(docs).withColumn("text_key", F.xxhash64("text"))
+    found = decontamination.benchmark_overlaps(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), "text_key")
+    return keyed.join(found.select(F.col("doc_id").alias("text_key")), "text_key", "left_anti").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
