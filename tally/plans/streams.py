@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.session import run_folder
 from tally.sources.tables import read_table
-from tally.streaming import batch_sql, counters, history, ingest, partition_writer, running
+from tally.streaming import batch_sql, counters, history, ingest, partition_writer, running, user_sql
 from tally.streaming.source import read_line_stream, table_stream_path
 from tally.streaming.writes import run_to_end
 
@@ -37,9 +37,12 @@ def _running(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def stream_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute word counts written as ``word<TAB>cnt`` folders, read back."""
-    _, text_out = _history(spark, tables_dir, "stream-batch-word-counts", text=True)
-    counts = history.read_batch_text(spark, text_out)
+    """Per-minute word counts, stored and also written as ``word<TAB>cnt`` folders.
+
+    The rows come from the store, which keeps words that hold a line feed whole.
+    """
+    out, _ = _history(spark, tables_dir, "stream-batch-word-counts", text=True)
+    counts = history.read_history(spark, out)
     return counts.select(F.timestamp_millis("batch_time_ms").alias("batch_time"), "word", "cnt")
 
 
@@ -92,9 +95,16 @@ def stream_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_batch_sql_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute word totals computed by SQL over the view ``words``."""
     folder = run_folder(spark, "stream-batch-sql")
-    query = batch_sql.start_batch_sql(_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint")
-    run_to_end(query)
-    return batch_sql.read_batch_sql(spark, f"{folder}/out")
+    sql = batch_sql.WORD_TOTALS_SQL
+    run_to_end(user_sql.start_user_sql(_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", sql))
+    return user_sql.read_user_sql(spark, f"{folder}/out", "batch_time TIMESTAMP, word STRING, total BIGINT")
+
+
+def stream_user_sql(spark: SparkSession, tables_dir: str, sql: str = user_sql.DOMINANT_WORDS_SQL) -> DataFrame:
+    """What any SQL text finds in the view ``words`` of every minute; here the words that make up a hundredth of it."""
+    folder = run_folder(spark, "stream-user-sql")
+    run_to_end(user_sql.start_user_sql(_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", sql))
+    return user_sql.read_user_sql(spark, f"{folder}/out")
 
 
 def stream_rising_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -168,6 +178,11 @@ STREAM_BATCH_WORD_COUNTS_SQL = f"WITH {STREAM_TOKENS_CTE} SELECT CAST(batch_time
 
 STREAM_BATCH_SQL_WORD_COUNTS_SQL = f"WITH {STREAM_TOKENS_CTE} SELECT CAST(batch_time AS TIMESTAMP) AS batch_time, word, cnt AS total FROM bc"
 
+STREAM_USER_SQL = f"""WITH {STREAM_TOKENS_CTE},
+sizes AS (SELECT batch_time, sum(cnt) AS size FROM bc GROUP BY batch_time)
+SELECT CAST(batch_time AS TIMESTAMP) AS batch_time, word, cnt AS total, CAST(cnt AS DOUBLE) / CAST(size AS DOUBLE) AS share
+FROM bc JOIN sizes USING (batch_time) WHERE 100 * cnt >= size"""
+
 STREAM_WORD_HISTORY_SQL = f"WITH {STREAM_TOKENS_CTE} SELECT epoch_ms(batch_time) AS batch_time_ms, word, cnt FROM bc"
 
 STREAM_HISTORY_WIDE_SQL = f"""WITH {STREAM_TOKENS_CTE}

@@ -34,6 +34,8 @@ DEFAULT_LG_K = 14
 # The batch id of compacted rows; micro-batches count from 0.
 COMPACTED = -1
 HOUR_MS = 3_600_000
+# Tokens of a minute whose counts go into one text file.
+TEXT_FILE_TOKENS = 1_000_000
 
 
 def _trigger(writer, trigger: dict | None):
@@ -93,6 +95,9 @@ def render_minutes(output: str, counts: DataFrame, batch_id: int, text_output: s
         prior = stored.where(F.col("batch_id").isin([r[0] for r in earlier])).join(minutes, "batch_time_ms", "left_semi")
         parts = parts.unionByName(prior.select("batch_time_ms", "word", "cnt"))
     totals = parts.groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
+    # A minute's text is written by one task, or by several if it has very many words.
+    sizes = index.groupBy("batch_time_ms").agg(F.ceil(F.sum("n_tokens") / TEXT_FILE_TOKENS).alias("files"))
+    totals = totals.join(sizes, "batch_time_ms").repartition("batch_time_ms", F.pmod(F.xxhash64("word"), F.greatest("files", F.lit(1))))
     text = totals.select("batch_time_ms", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
     (
         text.write.mode("overwrite")
@@ -165,7 +170,9 @@ def read_batch_stats(spark: SparkSession, output: str) -> DataFrame:
 def read_batch_text(spark: SparkSession, text_output: str) -> DataFrame:
     """Read the per-minute text folders back: ``batch_time_ms, word, cnt``.
 
-    A word may itself contain tabs, so each line is split at its last tab.
+    A word may itself contain tabs, so each line is split at its last tab.  Words
+    that hold a line feed take several lines and can't be read back; take those
+    from ``read_history``.
     """
     raw = spark.read.schema("value STRING, batch_time_ms BIGINT").option("lineSep", "\n").text(text_output)
     cut = F.length("value") - F.locate("\t", F.reverse("value"))

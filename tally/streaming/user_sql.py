@@ -6,18 +6,19 @@ allows on a view works: comments, ``WITH``, ``ROLLUP``, subqueries on ``words``.
 Result rows are stored with the batch time, and the first of them are printed in
 the query's own order.
 
-A micro-batch is cached once, sorted by arrival time, so each batch's query reads
-little more than its own lines.  Queries of several batches run side by side.
-Every batch costs jobs of its own: for long replays, ``batch_sql`` answers plain
-queries on all batches in one plan.
+A micro-batch's tokens are written once, in a folder for each arrival batch, so
+each batch's query reads its own files only, however often it names the view.
+Queries of several batches run side by side.  Every batch costs jobs of its own:
+for long replays, ``batch_sql`` answers plain queries on all batches in one plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from queue import SimpleQueue
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +38,8 @@ DOMINANT_WORDS_SCHEMA = "batch_time TIMESTAMP, word STRING, total BIGINT, share
 
 # Arrival batches whose queries run at the same time.
 SIDE_BY_SIDE = 8
+# Tokens of an arrival batch for each partition of its query's shuffles.
+PARTITION_TOKENS = 1_000_000
 
 
 def run_user_sql(lines: DataFrame, sql: str) -> Iterator[tuple[int, DataFrame]]:
@@ -44,8 +47,7 @@ def run_user_sql(lines: DataFrame, sql: str) -> Iterator[tuple[int, DataFrame]]:
 
     Only the list of batch times comes to the driver.
     """
-    session = lines.sparkSession
-    tokens = lines.select("batch_time_ms", F.explode(space_tokens(F.col("value"))).alias("word"))
+    session, tokens = lines.sparkSession, _tokens(lines)
     times = [r[0] for r in lines.select("batch_time_ms").distinct().orderBy("batch_time_ms").collect()]
     try:
         for ms in times:
@@ -55,6 +57,19 @@ def run_user_sql(lines: DataFrame, sql: str) -> Iterator[tuple[int, DataFrame]]:
         session.catalog.dropTempView("words")
 
 
+def _tokens(lines: DataFrame) -> DataFrame:
+    return lines.select("batch_time_ms", F.explode(space_tokens(F.col("value"))).alias("word"))
+
+
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` and temporary views of its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def start_user_sql(
     stream: DataFrame,
     output: str,
@@ -71,22 +86,37 @@ def start_user_sql(
     """
     check_owner(stream.sparkSession, output, checkpoint)
 
+    sessions: SimpleQueue[SparkSession] = SimpleQueue()
+    for _ in range(SIDE_BY_SIDE):
+        sessions.put(_own_session(stream.sparkSession))
+
     def write(micro: DataFrame, batch_id: int) -> None:
-        def store(answer: tuple[int, DataFrame]) -> tuple[int, DataFrame]:
-            ms, result = answer
-            result = result.persist()
-            labelled = result.select(F.timestamp_millis(F.lit(ms)).alias("batch_time"), "*", F.lit(checkpoint).alias("owner"))
-            labelled.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}/batch_time_ms={ms}")
-            return ms, result
-
-        lines = micro.sortWithinPartitions("batch_time_ms").persist()
+        # Each micro-batch's words take the place of the ones before; names with an underscore aren't read as results.
+        folder = f"{output}/_words"
+        _tokens(micro).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_time_ms").parquet(folder)
+
+        def answer(batch: Row) -> tuple[int, list[Row]]:
+            ms, session = batch["batch_time_ms"], sessions.get()
+            try:
+                session.conf.set("spark.sql.shuffle.partitions", 1 + batch["tokens"] // PARTITION_TOKENS)
+                own = session.read.schema("word STRING").parquet(f"{folder}/batch_time_ms={ms}") if batch["tokens"] else session.createDataFrame([], "word STRING")
+                own.createOrReplaceTempView("words")
+                result = session.sql(sql).persist()
+                labelled = result.select(F.timestamp_millis(F.lit(ms)).alias("batch_time"), "*", F.lit(checkpoint).alias("owner"))
+                labelled.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}/batch_time_ms={ms}")
+                shown = result.take(show_rows) if show_rows else []
+                result.unpersist()
+                return ms, shown
+            finally:
+                sessions.put(session)
+
+        batches = micro.groupBy("batch_time_ms").agg(F.sum(F.size(space_tokens(F.col("value")))).alias("tokens"))
         with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-            for ms, result in pool.map(store, run_user_sql(lines, sql)):
+            for ms, shown in pool.map(answer, batches.orderBy("batch_time_ms").collect()):
                 if show_rows:
                     print(f"Batch time: {ms} ms")
-                    result.show(show_rows)
-                result.unpersist()
-        lines.unpersist()
+                for row in shown:
+                    print(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
 
     writer = batch_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return start_query(writer.trigger(**(trigger or {"availableNow": True})), stream.sparkSession, partitions)

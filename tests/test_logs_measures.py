@@ -161,3 +161,10 @@ def test_strict_integers_match_reference(spark, fields):
     df = spark.createDataFrame([(f,) for f in fields], "f STRING")
     rows = df.select(strict_int(F.col("f"), "int").alias("i"), strict_int(F.col("f"), "bigint").alias("b")).collect()
     assert [(r.i, r.b) for r in rows] == [(reference_int(f, 32), reference_int(f, 64)) for f in fields]
+
+
+def test_large_measures_have_exact_means(spark):
+    most, least = 2**63 - 1, -(2**63)
+    df = spark.createDataFrame([(1, most, 0, 0), (1, most, 0, 0), (2, least, 0, 0), (2, least, 0, 0), (2, 5, 0, 0)], "id BIGINT, x BIGINT, y BIGINT, z BIGINT")
+    assert {r.id: r.avg_x for r in M.measure_stats(df).collect()} == {1: float(most), 2: (2 * least + 5) / 3}
+    assert {r.id: r.line.split("=")[-1] for r in M.measure_report(df).collect()} == {1: f"{most}.000000", 2: "-6148914691236517203.666667"}

@@ -158,3 +158,9 @@ def test_six_decimal_text_at_the_smallest_sum(spark):
 
     row = spark.range(1).select(fixed6(F.lit(-(2**63)).cast("bigint"), F.lit(1).cast("bigint")).alias("text")).first()
     assert row.text == "-9223372036854775808.000000"
+
+
+def test_exported_keys_may_hold_line_feeds(spark, scratch):
+    pairs = [("a\nb", 1), ("a\nb", 2), (" a,b)", 4)]
+    spark.createDataFrame(pairs, "key STRING, value BIGINT").write.parquet(f"{scratch}/key_values.parquet")
+    assert {r.key: r["mean"] for r in plans.key_means_text_export(spark, scratch).collect()} == {"a\nb": 1.5, " a,b)": 4.0}

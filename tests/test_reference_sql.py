@@ -60,6 +60,7 @@ STREAMS = {
     "stream_counter_compaction": (streams.stream_counter_compaction, streams.STREAM_COUNTER_COMPACTION_SQL),
     "stream_line_ingest": (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
     "stream_rising_words": (streams.stream_rising_words, streams.STREAM_RISING_WORDS_SQL),
+    "stream_user_sql": (streams.stream_user_sql, streams.STREAM_USER_SQL),
     "stream_partition_writer": (streams.stream_partition_writer, streams.STREAM_PARTITION_WRITER_SQL),
 }
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tally.plans import streams
 from tally.streaming import batch_sql, counters, history, ingest, partition_writer, running, user_sql
 from tally.streaming.source import read_line_stream, read_socket_lines
 from tally.streaming.writes import run_to_end
@@ -182,6 +183,23 @@ def test_any_sql_runs_on_the_words_of_each_batch(spark, sql, expected):
     assert not spark.catalog.tableExists("words")
 
 
+def test_batches_without_words_are_answered_too(spark, scratch, capsys):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    land_rows(landing, "rows.parquet", [(0, 0, "a b a"), (1, 1, "  ")], 0)
+    sql = "SELECT COUNT(*) AS n, MAX(word) AS word FROM words -- of one batch"
+    run_to_end(user_sql.start_user_sql(stream(spark, landing), out, ck, sql))
+    stored = user_sql.read_user_sql(spark, out, "batch_time TIMESTAMP, n BIGINT, word STRING")
+    assert sorted((as_ms(r.batch_time), r.n, r.word) for r in stored.collect()) == [(MS[0], 3, "b"), (MS[1], 0, None)]
+    assert f"Batch time: {MS[0]} ms\nn=3, word=b\n" in capsys.readouterr().out
+
+
+def test_words_keep_line_feeds(spark, scratch):
+    landing = os.path.join(scratch, "stream_lines.parquet")
+    land_rows(landing, "rows.parquet", [(0, 0, "a\nb c"), (0, 1, "a\nb")], 0)
+    got = sorted((r.word, r.cnt) for r in streams.stream_batch_word_counts(spark, scratch).collect())
+    assert got == [("a\nb", 2), ("c", 1)]
+
+
 def test_running_totals_follow_time_when_files_come_late(spark, scratch):
     landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
     land_rows(landing, "first.parquet", [(1, 0, "a a")], 0)
