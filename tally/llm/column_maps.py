@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # A slice closes before its values' sizes exceed this sum, or at this many rows.
-SLICE_SIZE = 1_000_000
+SLICE_SIZE = 400_000
 SLICE_ROWS = 2_000
 
 

@@ -50,6 +50,21 @@ def _seeds(words: str, patterns: dict[int, tuple[int, ...]], starts: Column | No
     return F.concat(*[one(*pattern) for pattern in patterns.items()])
 
 
+def _document_seeds(words: DataFrame, patterns: dict[int, tuple[int, ...]]) -> DataFrame:
+    """``doc_id, at, seed``: the same seeds for all documents.
+
+    The words are zipped with those that follow them, so that each row holds what
+    its seeds need and Spark compiles the hashing.
+    """
+    places = sorted({p for pattern in patterns.values() for p in pattern})
+    shifted = [F.slice("words", p + 1, F.size("words")) for p in places]
+    rows = words.select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "near"))
+    word = {p: F.col("near").getField(str(i)) for i, p in enumerate(places)}
+    # A seed that runs past the end of the text lacks its last word.
+    seeds = [F.when(word[p[-1]].isNotNull(), F.xxhash64(F.lit(number), *(word[q] for q in p))) for number, p in patterns.items()]
+    return rows.select("doc_id", "at", F.explode(F.array(*seeds)).alias("seed"))
+
+
 def _pieces(n: int) -> list[tuple[int, int]]:
     """Start and length of the pieces of a short item of ``n`` words: one more than words that may be replaced."""
     count = int(n * (1 - AGREE) + 1e-9) + 1
@@ -101,7 +116,7 @@ def benchmark_overlaps(
         patterns = patterns | _whole(length)
     source = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     words = source.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    seeded = words.select("doc_id", F.inline(_seeds("words", patterns or SPACED)))
+    seeded = _document_seeds(words, patterns or SPACED)
 
     def hits(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
