@@ -36,13 +36,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document whose every line is repeated elsewhere goes.
     """
     had_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    whole = _nested(docs).select("text", F.col("document.doc_id").alias("doc_id"), "document", had_words.alias("had_words"))
+    # The text stands beside the other columns, so it is shuffled once.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    whole = docs.select("text", "doc_id", others.alias("document"), had_words.alias("had_words"))
     left = line_dedup.without_lines(whole, line_dedup.repeated_lines(docs))
     left = left.where(~F.col("had_words") | F.col("text").rlike(r"\S"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return left.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
+    return left.select(*((new[c] if c in new else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
