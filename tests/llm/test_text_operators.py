@@ -180,6 +180,45 @@ def test_repeated_passages_cover_shared_text(spark):
     assert found == {0: (90, 160, 1), 1: (0, 70, 0)}
 
 
+def repeated_stretches(texts, least):
+    """Stretches of words in runs of ``least`` words that occur more than once, by looking up every run."""
+    places = {}
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        for a in range(len(words) - least + 1):
+            places.setdefault(tuple(words[a : a + least]), []).append((i, a))
+    found = set()
+    for i, a in sorted(p for own in places.values() if len(own) > 1 for p in own):
+        last = max((s for s in found if s[0] == i), default=(i, -1, -1))
+        if a <= last[2]:
+            found.remove(last)
+            found.add((i, last[1], a + least))
+        else:
+            found.add((i, a, a + least))
+    return found
+
+
+@pytest.mark.parametrize("group_rows", [0, 20_000])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(repeated_passages, "GROUP_ROWS", group_rows)
+    rng = random.Random(17)
+    texts = [None, "", "same " * 120, prose(rng, 49)]
+    for length in (50, 51, 60, 80):
+        for _ in range(4):
+            passage = prose(rng, length)
+            tail = passage.split(" ")[-35:]
+            # Two whole copies, and many documents that only share the end or the start of the passage.
+            texts += [f"{prose(rng, rng.randint(0, 40))} {passage} {prose(rng, 20)}" for _ in range(2)]
+            texts += [f"{prose(rng, 30)} {' '.join(tail)} {prose(rng, 30)}" for _ in range(12)]
+            texts += [f"{prose(rng, 9)} {' '.join(passage.split(' ')[:40])} {prose(rng, 30)}" for _ in range(5)]
+    texts += [texts[5], texts[5], changed(rng, texts[5], 1), f"{texts[6]} {texts[6]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    got = repeated_passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in got} == repeated_stretches(texts, 50)
+    held = {r.doc_id for r in got}
+    assert len(got) > 30 and all(r.other_doc_id in held for r in got)
+
+
 def test_benchmark_overlaps_allow_replaced_words(spark):
     rng = random.Random(6)
     items = [prose(rng, 30), prose(rng, 60), "too short", None]
