@@ -24,7 +24,7 @@ from tally.session import run_folder
 from tally.sources.tables import table_path
 
 RUN_WORDS = 8
-# Suffixes that begin alike and are compared in one task; the stretches of more are joined.
+# Suffixes that begin alike and are compared at once; of more, the distinct stretches are joined.
 GROUP_ROWS = 20_000
 
 _u64 = np.uint64
@@ -135,8 +135,9 @@ def _repeats(hashes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.nda
 def _matches(suffixes: DataFrame, least: int) -> DataFrame:
     """Spans of ``least`` words or more that a suffix shares with another one of its key.
 
-    Where a key has very many suffixes, each stretch around them is a row with its
-    hash in ``stretch``, still to be matched.
+    Where a key has very many suffixes, they are compared in portions; the distinct
+    stretches of a portion are rows with their hash in ``stretch``, still to be
+    matched with those of the others.
     """
     reach = least - RUN_WORDS
     names = ["doc_id", "start_word", "end_word", "other_doc_id", "stretch"]
@@ -175,21 +176,28 @@ def _matches(suffixes: DataFrame, least: int) -> DataFrame:
         many = np.flatnonzero(np.repeat(size > 2, size))
         if len(many):
             group = rows.take(pa.array(many))
-            around = np.concatenate([table(group.column("before"))[:, ::-1], table(group.column("after"))], axis=1)
-            first, last, other = _repeats(*_stretches(around, key[many], least))
-            found = np.flatnonzero(first >= 0)
-            own, start = many[found], place[many[found]] - reach
-            yield spans(rows, own, start + first[found], start + last[found] + least, many[other[found]])
+            yield repeats(group, *stretches(group))
+
+    def stretches(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        around = np.concatenate([table(rows.column("before"))[:, ::-1], table(rows.column("after"))], axis=1)
+        return _stretches(around, rows.column("key").to_numpy(), least)
+
+    def repeats(rows: pa.Table, hashes: np.ndarray, inside: np.ndarray) -> pa.RecordBatch:
+        first, last, other = _repeats(hashes, inside)
+        own = np.flatnonzero(first >= 0)
+        start = rows.column("place").to_numpy()[own] - reach
+        return spans(rows, own, start + first[own], start + last[own] + least, other[own])
 
     def deal_out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        """All stretches of suffixes of one key, without matches."""
-        for at in range(0, len(rows), SLICE_ROWS):
-            part = rows.slice(at, SLICE_ROWS)
-            around = np.concatenate([table(part.column("before"))[:, ::-1], table(part.column("after"))], axis=1)
-            hashes, inside = _stretches(around, part.column("key").to_numpy(), least)
-            own, c = np.nonzero(inside)
-            start = part.column("place").to_numpy()[own] - reach + c
-            yield spans(part, own, start, start + least, stretch=hashes[own, c])
+        """The matches within some rows of a key, and one row for each of their stretches to match with other rows."""
+        hashes, inside = stretches(rows)
+        yield repeats(rows, hashes, inside)
+        place = rows.column("place").to_numpy()
+        for c in range(hashes.shape[1]):
+            own = np.flatnonzero(inside[:, c])
+            own = own[np.unique(hashes[own, c], return_index=True)[1]]
+            start = place[own] - reach + c
+            yield spans(rows, own, start, start + least, stretch=hashes[own, c])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, dealt = None, None  # rows of the last key, which may go on; the last key that was dealt out
@@ -206,11 +214,11 @@ def _matches(suffixes: DataFrame, least: int) -> DataFrame:
                     done = done.slice(more)
                 if len(done):
                     yield from compare(done)
-                if len(held) > GROUP_ROWS or dealt == key[-1]:
+                if len(held) > GROUP_ROWS:
                     yield from deal_out(held)
                     held, dealt = None, key[-1]
         if held is not None:
-            yield from compare(held)
+            yield from (deal_out if dealt == held.column("key")[0].as_py() else compare)(held)
 
     order = suffixes.repartition("key").sortWithinPartitions("key", "after", "doc_id", "place")
     return order.mapInArrow(run, "doc_id bigint, start_word int, end_word int, other_doc_id bigint, stretch bigint")

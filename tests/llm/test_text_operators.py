@@ -198,9 +198,10 @@ def repeated_stretches(texts, least):
     return found
 
 
-@pytest.mark.parametrize("group_rows", [0, 20_000])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, group_rows):
+@pytest.mark.parametrize("group_rows, slice_rows", [(0, 2_000), (4, 3), (20_000, 2_000)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, group_rows, slice_rows):
     monkeypatch.setattr(repeated_passages, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(repeated_passages, "SLICE_ROWS", slice_rows)
     rng = random.Random(17)
     texts = [None, "", "same " * 120, prose(rng, 49)]
     for length in (50, 51, 60, 80):
