@@ -1,4 +1,4 @@
-"""Bounded-memory estimates: distinct counts (HLL) and heavy hitters.
+"""Bounded-memory estimates: distinct counts (HLL), heavy hitters and ranks (KLL).
 
 * Distinct counts use Spark's HLL sketch aggregate (Apache DataSketches).  A
   sketch has a fixed size set by ``lg_k``; its relative standard error is about
@@ -9,6 +9,9 @@
   summaries are summed with an ordinary aggregation.  A word's estimate is
   never above its true count and at most ``N / (capacity + 1)`` below it, where
   ``N`` is the number of tokens.
+* Ranks use Spark's KLL quantile sketch, which tells the share of values up to a
+  given one without sorting them.  Its error shrinks with ``k``: about 0.0015 of
+  all values at the default.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_LG_K = 14
+DEFAULT_RANK_K = 2048
 
 
 def approx_distinct(df: DataFrame, col: str, by: tuple[str, ...] = (), lg_k: int = DEFAULT_LG_K, name: str = "n_words_est") -> DataFrame:
@@ -80,3 +84,18 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, error: float | None = N
     return merged.where(F.col("cnt") >= (phi - error) * n_total).select(
         "word", (F.col("cnt") + slack).alias("cnt_est")
     )
+
+
+def count_percentiles(counts: DataFrame, k: int = DEFAULT_RANK_K, steps: int = 250) -> DataFrame:
+    """Each word with the estimated share of all words that occur no more often.
+
+    ``word, cnt, pct_est``.  The sketch gives the counts that stand at ``steps`` evenly
+    spaced ranks, and a word's share is the part of them that its count reaches.  So
+    equal counts get equal shares and a higher count never a lower one; the error is
+    half a step beside the sketch's own.
+    """
+    ranks = F.array(*(F.lit((i + 0.5) / steps) for i in range(steps)))
+    sketch = counts.agg(F.kll_sketch_agg_bigint("cnt", k).alias("sketch"))
+    marks = sketch.select(F.kll_sketch_get_quantile_bigint("sketch", ranks)).scalar()
+    reached = F.size(F.filter("marks", lambda mark: mark <= F.col("cnt"))) / steps
+    return counts.withColumn("marks", marks).select("word", "cnt", reached.alias("pct_est"))

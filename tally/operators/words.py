@@ -103,6 +103,20 @@ def token_audit(flagged_counts: DataFrame) -> DataFrame:
     ).withColumn("kept_words", F.col("total_words") - F.col("stop_words"))
 
 
+def keywords(counts: DataFrame, n_files: Column, k: int = 10) -> DataFrame:
+    """Per file, the ``k`` words that set it apart: ``path, rank, word, cnt, n_files, score``.
+
+    ``counts`` is ``path, word, cnt`` and ``n_files`` the number of all files.  A
+    word's score is ``cnt * ln(n_files / files that hold it)``, rounded to six
+    decimals; ties go to the smaller word.  Words of every file set none apart.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_files)
+    score = F.round(F.col("cnt") * F.log(n_files / F.col("n_files")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    ranked = top_k_per_group(scored, ["path"], k, [F.desc("score"), F.asc("word")])
+    return ranked.select("path", "rank", "word", "cnt", "n_files", "score")
+
+
 def ranked_counts(counts: DataFrame) -> DataFrame:
     """All word counts with their 1-based position in count order: ``word, cnt, rank``."""
     return global_positions(counts, count_order(), "rank").select("word", "cnt", "rank")
@@ -111,6 +125,7 @@ def ranked_counts(counts: DataFrame) -> DataFrame:
 __all__ = [
     "count_order",
     "flag_stopwords",
+    "keywords",
     "ranked_counts",
     "remove_stopwords",
     "stopword_set",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.operators import sketches
+from tally.operators import sketches, word_index as index
 from tally.operators import words as W
 from tally.plans.reports import header_and_rows, write_report
+from tally.session import run_folder
 from tally.sources.tables import read_table
 from tally.sources.text import read_lines, read_stopword_file
 
@@ -276,6 +277,26 @@ def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001) -
     return sketches.heavy_hitters(W.words(_lines(spark, tables_dir, "value"), "space"), phi=phi)
 
 
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the content words of all files in a lasting table, and return it."""
+    tokens = W.token_rows(_lines(spark, tables_dir, "path", "line_no", "value"), "clean", keep=("path", "line_no"), with_pos=False)
+    folder = run_folder(spark, "word-index")
+    # Stop words have by far the longest line lists, so they go before the shuffle.
+    index.write_index(index.word_places(W.remove_stopwords(tokens, _stop(spark, tables_dir))), folder)
+    return index.read_index(spark, folder)
+
+
+def keywords_by_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per file, the ``k`` words that set it apart from the other files."""
+    n_files = _lines(spark, tables_dir, "path").select(F.count_distinct("path")).scalar()
+    return W.keywords(word_counts_by_file(spark, tables_dir), n_files, k)
+
+
+def word_count_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every space token with the estimated share of the vocabulary that occurs no more often."""
+    return sketches.count_percentiles(word_counts(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
 # Space tokens: split on ' ' after dropping trailing spaces; '' is one empty token and an
 # all-space line has none.  Clean tokens: delete the punctuation, then extract the trimmed,
@@ -391,3 +412,15 @@ t AS (SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rank FROM
 SELECT 1 AS line_no, 'Total words:' || (SELECT count(*) FROM f) AS value
 UNION ALL SELECT 2, 'Stop words:' || (SELECT count(*) FILTER (WHERE is_stop) FROM f)
 UNION ALL SELECT CAST(rank + 2 AS INTEGER), 'word: ' || word || ',count: ' || cnt FROM t"""
+
+WORD_INDEX_SQL = f"""WITH {CLEAN_TOKENS_CTE}
+SELECT word, l.path, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM clean_tok JOIN text_lines l USING (line_id) WHERE word NOT IN (SELECT word FROM stop) GROUP BY word, l.path"""
+
+KEYWORDS_BY_FILE_SQL = f"""WITH {CLEAN_TOKENS_CTE},
+c AS (SELECT path, word, count(*) AS cnt FROM clean_tok GROUP BY path, word),
+f AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
+n AS (SELECT count(DISTINCT path) AS n FROM text_lines),
+s AS (SELECT path, word, cnt, n_files, round(cnt * ln(n / n_files), 6) AS score FROM c JOIN f USING (word), n WHERE n_files < n),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank FROM s)
+SELECT path, rank, word, cnt, n_files, score FROM r WHERE rank <= 10"""

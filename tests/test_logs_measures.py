@@ -168,3 +168,25 @@ def test_large_measures_have_exact_means(spark):
     df = spark.createDataFrame([(1, most, 0, 0), (1, most, 0, 0), (2, least, 0, 0), (2, least, 0, 0), (2, 5, 0, 0)], "id BIGINT, x BIGINT, y BIGINT, z BIGINT")
     assert {r.id: r.avg_x for r in M.measure_stats(df).collect()} == {1: float(most), 2: (2 * least + 5) / 3}
     assert {r.id: r.line.split("=")[-1] for r in M.measure_report(df).collect()} == {1: f"{most}.000000", 2: "-6148914691236517203.666667"}
+
+
+def test_broken_pages_rules(spark):
+    # Made-up log lines: status, method, path, bytes, milliseconds, time.
+    at = "2026-03-01T10:00:{}Z".format
+    lines = [
+        (1, f"200,GET,/a?x=1,1,1,{at('01')}"),
+        (2, f"404,GET,/a,1,1,{at('01')}"),  # in the same second: not after it
+        (3, f"0500,GET,/a?y,1,1,{at('03')}"),
+        (3, f"0500,GET,/a?y,1,1,{at('03')}"),
+        (4, f"404,GET,/a,1,1,{at('05')},more"),
+        (5, f"200,GET,/b,1,1,{at('01')}"),
+        (6, f"404,GET,/b,1,1,{at('02')}"),
+        (7, f"302,GET,/b,1,1,{at('03')}"),  # works again
+        (8, f"404,GET,/never,1,1,{at('02')}"),
+        (9, f"200,GET,/c,1,1,{at('01')}"),
+        (10, "404,GET,/c,1,1,2026-02-30T10:00:00Z"),
+        (11, "404,GET,/c,1,1,2026-03-01 10:00:09"),
+        (12, "404,GET,/c"),
+    ]
+    found = L.broken_pages(L.page_requests(spark.createDataFrame(lines, "entry_id BIGINT, value STRING"))).collect()
+    assert [(r.page, r.last_ok.second, r.first_fail.second, r.n_fails) for r in found] == [("/a", 1, 3, 2)]

@@ -32,6 +32,9 @@ BATCH = {
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "vocabulary_size": (text.vocabulary_size, text.VOCABULARY_SIZE_SQL),
     "stopword_token_audit": (text.stopword_token_audit, text.STOPWORD_TOKEN_AUDIT_SQL),
+    "word_index": (text.word_index, text.WORD_INDEX_SQL),
+    "keywords_by_file": (text.keywords_by_file, text.KEYWORDS_BY_FILE_SQL),
+    "log_broken_pages": (logs.log_broken_pages, logs.LOG_BROKEN_PAGES_SQL),
     "status_log_ingest": (logs.status_log_ingest, logs.STATUS_LOG_INGEST_SQL),
     "log_status_report_lines": (logs.log_status_report_lines, logs.LOG_STATUS_REPORT_LINES_SQL),
     "status_counts": (logs.status_counts, logs.STATUS_COUNTS_SQL),
@@ -169,6 +172,17 @@ def test_vocabulary_estimate_within_five_percent(spark, any_tables):
     assert abs(est - exact) <= 0.05 * exact
 
 
+def test_count_percentiles_within_a_hundredth(spark, any_tables):
+    sql = f"SELECT word, cnt, cume_dist() OVER (ORDER BY cnt) AS share FROM ({SPACE_COUNTS_SQL})"
+    exact = {r[0]: r[1:] for r in duck(any_tables).execute(sql).fetchall()}
+    got = text.word_count_percentiles(spark, any_tables).collect()
+    assert len(got) == len(exact)
+    assert all(exact[r.word][0] == r.cnt and abs(r.pct_est - exact[r.word][1]) <= 0.01 for r in got)
+    by_count = sorted({(r.cnt, r.pct_est) for r in got})
+    assert len(by_count) == len({cnt for cnt, _ in by_count})
+    assert [pct for _, pct in by_count] == sorted(pct for _, pct in by_count)
+
+
 def test_stream_distinct_estimates(spark, any_tables):
     tables = any_tables
     sql = """

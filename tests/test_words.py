@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tally.operators import word_index
 from tally.operators import words as W
 from tally.plans import text
 
@@ -152,3 +153,12 @@ def test_ranked_counts_match_brute_force(spark, counts, parts):
         spark.conf.set(key, before)
     order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
     assert got == {w: i + 1 for i, (w, _) in enumerate(order)}
+
+
+def test_index_look_up_reads_only_matching_words(spark, scratch):
+    rows = [("f", 2, "b"), ("f", 1, "b"), ("f", 1, "b"), ("g", 5, "b"), ("f", 1, "a"), ("f", 3, "B")]
+    index = f"{scratch}/index"
+    word_index.write_index(word_index.word_places(spark.createDataFrame(rows, "path STRING, line_no BIGINT, word STRING")), index)
+    found = word_index.look_up(spark, index, "b", "absent")
+    assert sorted(tuple(r) for r in found.collect()) == [("b", "f", 3, [1, 2]), ("b", "g", 1, [5])]
+    assert word_index.read_index(spark, index).count() == 4
