@@ -9,16 +9,32 @@ continuously on live sources with a processing-time trigger.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.session import run_folder
 from tally.sources.tables import read_table
-from tally.streaming import batch_sql, counters, history, ingest, partition_writer, running, user_sql
+from tally.streaming import (
+    batch_sql,
+    closed_minutes,
+    counters,
+    history,
+    ingest,
+    partition_writer,
+    running,
+    totals,
+    user_sql,
+    vocabulary,
+)
 from tally.streaming.source import read_line_stream, table_stream_path
 from tally.streaming.writes import run_to_end
 
 
+logger = logging.getLogger(__name__)
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_stream(spark, table_stream_path(tables_dir, "stream_lines"))
 
@@ -113,6 +129,70 @@ def stream_rising_words(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return history.rising_words(history.read_history(spark, out), k)
 
 
+def stream_vocabulary_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens and exact number of distinct words in every span of hours."""
+    folder = run_folder(spark, "stream-vocabulary-spans")
+    run_to_end(vocabulary.start_hourly_vocabulary(_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint"))
+    return vocabulary.vocabulary_spans(spark, f"{folder}/out")
+
+
+def stream_vocabulary_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the estimated number of words that stayed, came and went since the hour before."""
+    folder = run_folder(spark, "stream-vocabulary-turnover")
+    lines = _stream(spark, tables_dir)
+    run_to_end(vocabulary.start_hourly_vocabulary(lines, f"{folder}/out", f"{folder}/checkpoint", keep_words=False))
+    return vocabulary.vocabulary_turnover(spark, f"{folder}/out")
+
+
+def stream_total_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    since: str = "2026-03-02 08:00:00+00:00",
+    until: str = "2026-03-02 09:00:00+00:00",
+) -> DataFrame:
+    """Words whose running total changed between two moments: ``word, old_total, new_total``.
+
+    The recording is played back up to each moment in turn, and both totals come from
+    the stream's state.
+    """
+    folder = run_folder(spark, "stream-total-changes")
+    landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
+    recorded = read_table(spark, tables_dir, "stream_lines")
+    first, second = (F.lit(moment).cast("timestamp") for moment in (since, until))
+
+    def play(portion: DataFrame) -> int:
+        portion.write.mode("append").parquet(landing)
+        run_to_end(totals.start_word_totals(read_line_stream(spark, landing), checkpoint))
+        return totals.last_batch(spark, checkpoint)
+
+    old = play(recorded.where(F.col("arrived_at") < first))
+    new = play(recorded.where((F.col("arrived_at") >= first) & (F.col("arrived_at") < second)))
+    return totals.total_changes(spark, checkpoint, old, new)
+
+
+def stream_closed_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts by the minute a line was sent, in time and late: ``minute, word, cnt, late_cnt``.
+
+    A live stream closes its last minutes when later lines arrive.  A recording has
+    none, so one closing line is played after it, whose own minute stays open.
+    """
+    folder = run_folder(spark, "stream-closed-minutes")
+    recorded = read_table(spark, tables_dir, "stream_lines")
+    after = F.max("arrived_at") + F.make_dt_interval(mins=F.lit(closed_minutes.GRACE_MINUTES + 2))
+    closing = recorded.agg(after.alias("arrived_at")).where("arrived_at IS NOT NULL").withColumn("value", F.lit(""))
+
+    def play(end: DataFrame) -> None:
+        end.write.mode("append").parquet(f"{folder}/end")
+        lines = _stream(spark, tables_dir).unionByName(read_line_stream(spark, f"{folder}/end"))
+        run_to_end(closed_minutes.start_closed_minutes(lines, f"{folder}/closed", f"{folder}/checkpoint"))
+
+    play(closing.limit(0))
+    play(closing)
+    run_to_end(closed_minutes.start_late_lines(_stream(spark, tables_dir), f"{folder}/late", f"{folder}/late-checkpoint"))
+    logger.warning("%d late lines under %s", closed_minutes.read_late_lines(spark, f"{folder}/late").count(), f"{folder}/late")
+    return closed_minutes.read_minutes(spark, f"{folder}/closed", f"{folder}/late")
+
+
 def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream's lines landed in a table, each message once."""
     folder = run_folder(spark, "stream-line-ingest")
@@ -235,4 +315,24 @@ g AS (SELECT h.hour, h.word, h.cnt, coalesce(p.cnt, 0) AS prev_cnt, n.size, m.si
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY grown DESC, word) AS INTEGER) AS rank FROM g WHERE grown > 0)
 SELECT CAST(hour AS TIMESTAMP) AS hour, rank, word, cnt, prev_cnt, cnt / size - prev_cnt / prev_size AS gain FROM r WHERE rank <= 10"""
 
+STREAM_VOCABULARY_SPANS_SQL = f"""WITH {STREAM_TOKENS_CTE},
+h AS (SELECT DISTINCT date_trunc('hour', arrived_at) AS hour FROM stream_lines),
+t AS (SELECT date_trunc('hour', batch_time) AS hour, word, sum(cnt) AS cnt FROM bc GROUP BY ALL)
+SELECT CAST(a.hour AS TIMESTAMP) AS from_hour, CAST(b.hour AS TIMESTAMP) AS to_hour,
+       CAST(coalesce(sum(cnt), 0) AS BIGINT) AS n_tokens, count(DISTINCT word) AS n_words
+FROM h a JOIN h b ON a.hour <= b.hour LEFT JOIN t ON t.hour BETWEEN a.hour AND b.hour GROUP BY a.hour, b.hour"""
+
+STREAM_TOTAL_CHANGES_SQL = f"""WITH {STREAM_TOKENS_CTE},
+s AS (SELECT word, CAST(coalesce(sum(cnt) FILTER (WHERE batch_time < TIMESTAMPTZ '2026-03-02 08:00:00+00'), 0) AS BIGINT) AS old_total,
+             CAST(sum(cnt) AS BIGINT) AS new_total
+      FROM bc WHERE batch_time < TIMESTAMPTZ '2026-03-02 09:00:00+00' GROUP BY word)
+SELECT word, old_total, new_total FROM s WHERE old_total < new_total"""
+
+STREAM_CLOSED_MINUTES_SQL = """
+WITH l AS (SELECT date_trunc('minute', coalesce(sent_at, arrived_at)) AS minute, arrived_at, value FROM stream_lines),
+t AS (SELECT minute, arrived_at >= minute + INTERVAL 11 MINUTE AS late, unnest(string_split(rtrim(value, ' '), ' ')) AS word
+      FROM l WHERE value = '' OR rtrim(value, ' ') <> '')
+SELECT CAST(minute AS TIMESTAMP) AS minute, word, count(*) FILTER (WHERE NOT late) AS cnt, count(*) FILTER (WHERE late) AS late_cnt
+FROM t GROUP BY minute, word"""
+
 STREAM_PARTITION_WRITER_SQL = STREAM_BATCH_WORD_COUNTS_SQL

@@ -23,6 +23,12 @@ Jobs and their readers:
   ``read_batch_sql``.
 * ``counters.start_counter_stream`` - a replay-safe counter store; read with
   ``read_counters``.
+* ``vocabulary.start_hourly_vocabulary`` - hourly summaries of the words; read with
+  ``vocabulary_spans`` and ``vocabulary_turnover``.
+* ``totals.start_word_totals`` - totals kept in Spark's aggregation state; read with
+  ``read_totals`` and ``total_changes``.
+* ``closed_minutes.start_closed_minutes`` and ``start_late_lines`` - counts by the
+  minute of sending, settled once; read with ``read_minutes``.
 * ``partition_writer.start_partition_writer`` - one store client per partition.
 
 Sources are in ``source``: ``read_socket_lines``, ``read_line_stream`` and

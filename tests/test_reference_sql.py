@@ -63,6 +63,9 @@ STREAMS = {
     "stream_counter_compaction": (streams.stream_counter_compaction, streams.STREAM_COUNTER_COMPACTION_SQL),
     "stream_line_ingest": (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
     "stream_rising_words": (streams.stream_rising_words, streams.STREAM_RISING_WORDS_SQL),
+    "stream_vocabulary_spans": (streams.stream_vocabulary_spans, streams.STREAM_VOCABULARY_SPANS_SQL),
+    "stream_total_changes": (streams.stream_total_changes, streams.STREAM_TOTAL_CHANGES_SQL),
+    "stream_closed_minutes": (streams.stream_closed_minutes, streams.STREAM_CLOSED_MINUTES_SQL),
     "stream_user_sql": (streams.stream_user_sql, streams.STREAM_USER_SQL),
     "stream_partition_writer": (streams.stream_partition_writer, streams.STREAM_PARTITION_WRITER_SQL),
 }
@@ -183,6 +186,20 @@ def test_count_percentiles_within_a_hundredth(spark, any_tables):
     assert [pct for _, pct in by_count] == sorted(pct for _, pct in by_count)
 
 
+def test_vocabulary_turnover_within_five_percent(spark, any_tables):
+    sql = """
+    SELECT date_trunc('hour', arrived_at) AS hour, list(DISTINCT word) FROM (
+      SELECT arrived_at, unnest(string_split(rtrim(value, ' '), ' ')) AS word FROM stream_lines WHERE value = '' OR rtrim(value, ' ') <> '')
+    GROUP BY hour ORDER BY hour"""
+    hours = [(h.timestamp(), set(words)) for h, words in duck(any_tables).execute(sql).fetchall()]
+    got = {r.hour.timestamp(): r[1:] for r in streams.stream_vocabulary_turnover(spark, any_tables).collect()}
+    pairs = [(t, new, old) for (s, old), (t, new) in zip(hours, hours[1:]) if t - s == 3600]
+    assert pairs and len(got) == len(pairs)
+    for hour, new, old in pairs:
+        exact = (len(new & old), len(new - old), len(old - new))
+        assert all(abs(a - b) <= 0.05 * len(new | old) for a, b in zip(got[hour], exact)), (hour, got[hour], exact)
+
+
 def test_stream_distinct_estimates(spark, any_tables):
     tables = any_tables
     sql = """
