@@ -1,8 +1,9 @@
 """Spans of personal data: fixed patterns, and secrets found by weak supervision.
 
 Addresses, card and phone numbers follow patterns.  Passwords and keys have no
-fixed form, so several weak labelers vote on every code-like word: its shape (a
-regular expression), its name (a gazetteer) and the text around it (context).
+fixed form, so several weak labelers vote on every code-like word, and on every word
+that a secret's name announces, however short: its shape (a regular expression), its
+name (a gazetteer) and the text around it (context).
 Expectation-maximisation estimates from the votes alone how far each labeler can
 be trusted.  The resulting labels train a final classifier over properties of
 the span itself.  Everything that touches texts is a DataFrame expression; only
@@ -27,6 +28,15 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CODE = r"(?<![A-Za-z0-9_=+/:-])(?=[A-Za-z_=+/:-]*+[0-9])[A-Za-z0-9_=+/:-]{12,}+"
 
+# A word that is announced as a password, or as another secret and holds a digit.
+_SIGN = r"""["']?\s{0,2}(?:[:=]|\bis\s)\s{0,2}["']?"""
+NAMED = (
+    rf"(?:(?<=(?i:\b(?:password|passwd|passphrase|pwd)){_SIGN})"
+    rf"|(?<=(?i:\b(?:secret|token|api[_-]?key|credential)){_SIGN})(?=[^\s\"',;0-9]*+[0-9]))"
+    r"""[^\s"',;:=][^\s"',;]{2,}[^\s"',;.!?)]"""
+)
+ANNOUNCED = "(?i)passw|passphrase|pwd|secret|token|api[_-]?key|credential"
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 
 # Names that announce a secret.
@@ -77,21 +87,34 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _code_spans(text: Column, taken: Column) -> Column:
-    """Code-like words that no pattern span touches, with the character before and the word before."""
-    found = F.when(text.rlike("[0-9]"), spans(text, CODE, "secret"))
-    free = F.filter(found, lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    """Code-like and announced words that no pattern span touches, with the text before them."""
+    free_of = lambda found, others: F.filter(
+        found, lambda s: ~F.exists(others, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+    )
+    none = F.array().cast("array<struct<kind: int, start: int, end: int, value: string>>")
+    codes = F.when(text.rlike("[0-9]"), spans(text, CODE, "secret")).otherwise(none)
+    announced = F.when(text.rlike(ANNOUNCED), free_of(spans(text, NAMED, "secret"), codes)).otherwise(none)
+    free = free_of(F.concat(codes, announced), taken)
     near = lambda s: F.lower(F.substring(text, F.greatest(s["start"] - 15, F.lit(1)), F.least(s["start"], F.lit(16))))
     return F.transform(free, lambda s: F.struct(*[s[f].alias(f) for f in ("kind", "start", "end", "value")], near(s).alias("before")))
 
 
+def _is_named(span: Column) -> Column:
+    """Whether a secret's name stands at the start of the span or right before it."""
+    names = "|".join(SECRET_NAMES)
+    return F.lower(span["value"]).rlike(f"^({names})[=:]") | span["before"].rlike(f"({names})([^a-z]*|\\W+is\\W+)$")
+
+
 def votes(span: Column) -> list[Column]:
     """The labelers' votes on a span: 1 for a secret, 0 against, null for no opinion."""
-    value, names = span["value"], "|".join(SECRET_NAMES)
+    value = span["value"]
     body = F.regexp_extract(value, r"([^=:]*)$", 1)
     mixed = body.rlike("[A-Za-z]") & body.rlike("[0-9].*[0-9]")
     return [
-        F.when(mixed & body.rlike("^([0-9a-f]{12,}|[A-Z0-9]{16,}|[A-Za-z0-9+/_-]{20,})$"), 1).when(~mixed, 0),
-        F.when(F.lower(value).rlike(f"^({names})[=:]") | span["before"].rlike(f"({names})[^a-z]*$"), 1),
+        F.when(mixed & body.rlike("^([0-9a-f]{12,}|[A-Z0-9]{16,}|[A-Za-z0-9+/_-]{20,})$"), 1).when(
+            ~mixed & (F.length(value) >= 12) & value.rlike("[0-9]"), 0
+        ),
+        F.when(_is_named(span), 1),
         F.when(value.rlike("^[0-9/:+-]+$"), 0).when(span["before"].rlike(r"(https?|www|version|page|no)\W*$"), 0).when(value.rlike("[=:]"), 1),
     ]
 
@@ -105,6 +128,7 @@ def properties(span: Column) -> list[Column]:
         F.floor(share * 4).cast("int"),
         value.rlike("[a-z]").cast("int") + 2 * value.rlike("[A-Z]").cast("int"),
         value.rlike("[=:]").cast("int"),
+        _is_named(span).cast("int"),
     ]
 
 
