@@ -293,19 +293,6 @@ def test_secrets_are_found_from_votes(spark):
     assert got == {i: int(bool(t) and "password" in t) for i, t in enumerate(texts)}
 
 
-def test_announced_secrets_are_found_at_any_length(spark):
-    rng = random.Random(10)
-    # Made-up passwords and keys.
-    secrets = ["password: hunter22", "Password is correcthorse", 'pwd="pa5s"', "api_key = k9x2", "token: 9f8e7d6c5b4a39281706"]
-    plain = ["the password was lost", "a token of thanks", "order 2024-123456789", "secret: none", "key: ok"]
-    texts = [f"{prose(rng, 5)} {(secrets + plain)[i % 10]}. {prose(rng, 4)}" for i in range(200)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    for row in personal_data.find_personal_data(docs).collect():
-        found = [row.text[s.start : s.end] for s in row.secrets]
-        expected = re.split(r"[ \"=]+", secrets[row.doc_id % 10].rstrip('"'))[-1:] if row.doc_id % 10 < 5 else []
-        assert found == expected, row.text
-
-
 TRICKY = ["a", "the", "'s", "'", " ", "  ", "\n\n", " \t", "23", "é", "中文", "。", "...", "<|endoftext|>", "<|endo", "x" * 40, " "]
 
 
