@@ -90,6 +90,27 @@ def _item_seeds(items: DataFrame, short_sizes: list[int]) -> DataFrame:
     return items.select("item_id", F.inline(seeds))
 
 
+def _agreement(text: Column) -> Column:
+    """``held, n_equal`` in one row: how ``item_words`` agree with the text when laid over it at ``start_word``.
+
+    Whatever is used for every word of the item is bound to an array first, since
+    Spark computes a column anew wherever a lambda names it.
+    """
+    before = F.array_repeat(F.lit(None).cast("bigint"), F.greatest(-F.col("start_word"), F.lit(0)))
+    length = F.size("item_words") + F.least("start_word", F.lit(0))
+    under = F.concat(before, F.slice(word_hashes(text), F.greatest("start_word", F.lit(0)) + 1, length))
+    count = lambda values: F.aggregate(values, F.lit(0), lambda a, x: a + x)
+
+    def judge(equal: Column) -> Column:
+        width = F.least(F.size(equal), F.lit(WINDOW))
+        starts = F.sequence(F.lit(1), F.size(equal) - width + 1)
+        held = F.exists(starts, lambda i: count(F.slice(equal, i, width)) >= AGREE * width)
+        return F.struct(held.alias("held"), count(equal).alias("n_equal"))
+
+    equal = F.zip_with("item_words", under, lambda w, u: F.when(w == u, 1).otherwise(0))
+    return F.transform(F.array(equal), judge)
+
+
 def benchmark_overlaps(
     documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -128,15 +149,9 @@ def benchmark_overlaps(
     folder = run_folder(documents.sparkSession, "benchmark-hits")
     reduce(DataFrame.unionByName, [hits(b) for b in range(blocks)]).write.parquet(folder)
     found = documents.sparkSession.read.parquet(folder).join(items, "item_id")
-    laid = source.join(found, "doc_id").withColumn("words", word_hashes(F.col("text")))
-    under = lambda i: F.when(i + F.col("start_word") >= 0, F.get("words", i + F.col("start_word")))
-    equal = F.transform("item_words", lambda w, i: F.when(w == under(i), 1).otherwise(0))
-    laid = laid.select("doc_id", "item_id", "start_word", equal.alias("equal"))
-    width = F.least(F.size("equal"), F.lit(WINDOW))
-    count = lambda values: F.aggregate(values, F.lit(0), lambda a, x: a + x)
-    held = F.exists(F.sequence(F.lit(1), F.size("equal") - width + 1), lambda i: count(F.slice("equal", i, width)) >= AGREE * width)
-    best = F.max(F.struct(count(F.col("equal")).alias("n_equal"), F.col("start_word"))).alias("best")
-    return laid.where(held).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.start_word", "best.n_equal")
+    laid = source.join(found, "doc_id").select("doc_id", "item_id", "start_word", F.inline(_agreement(F.col("text"))))
+    best = F.max(F.struct("n_equal", "start_word")).alias("best")
+    return laid.where("held").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.start_word", "best.n_equal")
 
 
 def document_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -231,6 +231,13 @@ def test_benchmark_overlaps_allow_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_overlaps_split_each_compared_text_once(spark):
+    docs = spark.createDataFrame([(0, prose(random.Random(8), 90))], "doc_id bigint, text string")
+    found = decontamination.benchmark_overlaps(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    # Once for the document and twice for the benchmark, not once for each word.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 3
+
+
 def test_short_benchmark_items_match_brute_force(spark):
     rng = random.Random(21)
     items = [" ".join(f"q{rng.randint(0, 999)}" for _ in range(n)) for n in range(1, 15)]
