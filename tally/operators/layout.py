@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Neighbouring lines of a file that stay in one task.
+FILE_BLOCK = 10_000
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster only when it has too few partitions.
 
@@ -29,6 +33,17 @@ def compact(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(n)
 
 
+def by_file(lines: DataFrame) -> DataFrame:
+    """Text lines (``path, line_no``) dealt out by file, and within large files by blocks of lines.
+
+    A scan's tasks grow with the stored files, and with them the tables in which
+    each task counts its words.  Here the session's shuffle width sets the number
+    of tasks, and most files have all their lines in one.
+    """
+    width = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(width, "path", F.floor(F.col("line_no") / FILE_BLOCK))
+
+
 def partition_profile(df: DataFrame, n_partitions: int, values: str | None = None) -> DataFrame:
     """One row per partition id ``0..n_partitions-1``: ``partition_id, n_rows``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import sketches, word_index as index
 from tally.operators import words as W
+from tally.operators.layout import by_file
 from tally.plans.reports import header_and_rows, write_report
 from tally.session import run_folder
 from tally.sources.tables import read_table
@@ -17,6 +18,11 @@ def _lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines").select(*cols)
 
 
+def _lines_by_file(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """``path``, ``value`` and ``cols`` of all lines, with the lines of a file side by side."""
+    return by_file(_lines(spark, tables_dir, "path", "line_no", "value")).select("path", *cols, "value")
+
+
 def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_words")
 
@@ -258,7 +264,7 @@ def vocabulary_size_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from tally.functions.tokens import space_tokens as split
 
-    lines = _lines(spark, tables_dir, "path", "value")
+    lines = _lines_by_file(spark, tables_dir)
     tokens = lines.select("path", F.posexplode_outer(split(F.col("value"))).alias("pos", "word"))
     return tokens.groupBy("path").agg(
         F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_lines"),

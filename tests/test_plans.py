@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from tally.operators.layout import by_file
 from tally.plans import logs, numbers, text
 
 
@@ -26,6 +27,23 @@ def test_counts_aggregate_before_the_shuffle(spark, tables):
     assert "partial_count" in p
 
 
+def test_words_of_files_are_counted_in_tasks_of_their_own_width(spark, tables):
+    queries = [text.vocabulary_size_by_file]
+    for query in queries:
+        tree = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        # The scan's few large splits are dealt out below the first count.
+        assert tree.rindex("REPARTITION_BY_NUM") > tree.rindex("partial_count"), query.__name__
+
+
+def test_lines_are_dealt_out_by_file_and_block(spark):
+    rows = [(f"f{i % 5}", i) for i in range(1000)] + [("large", i) for i in range(0, 400_000, 100)]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint").coalesce(1)
+    tasks = by_file(lines).rdd.glom().map(lambda part: [tuple(r) for r in part]).collect()
+    assert sorted(r for part in tasks for r in part) == sorted(rows)
+    assert sum(any(p == "f1" for p, _ in part) for part in tasks) == 1
+    assert sum(any(p == "large" for p, _ in part) for part in tasks) > 3
+
+
 def test_global_top_k_is_taken_per_task(spark, tables):
     assert "TakeOrderedAndProject" in plan(text.top_words(spark, tables))
 
