@@ -211,7 +211,7 @@ def stopword_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-token counts per file path."""
-    tokens = W.token_rows(_lines(spark, tables_dir, "path", "value"), "clean", keep=("path",), with_pos=False)
+    tokens = W.token_rows(_lines_by_file(spark, tables_dir), "clean", keep=("path",), with_pos=False)
     return W.word_counts(tokens, by=("path",))
 
 
