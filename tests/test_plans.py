@@ -28,7 +28,7 @@ def test_counts_aggregate_before_the_shuffle(spark, tables):
 
 
 def test_words_of_files_are_counted_in_tasks_of_their_own_width(spark, tables):
-    queries = [text.word_counts_by_file, text.vocabulary_size_by_file, text.stopword_list_review]
+    queries = [text.word_counts_by_file, text.vocabulary_size_by_file, text.stopword_share_by_file, text.stopword_list_review]
     for query in queries:
         tree = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
         # The scan's few large splits are dealt out below the first count.
