@@ -285,7 +285,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001) -
 
 def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the content words of all files in a lasting table, and return it."""
-    tokens = W.token_rows(_lines(spark, tables_dir, "path", "line_no", "value"), "clean", keep=("path", "line_no"), with_pos=False)
+    tokens = W.token_rows(_lines_by_file(spark, tables_dir, "line_no"), "clean", keep=("path", "line_no"), with_pos=False)
     folder = run_folder(spark, "word-index")
     # Stop words have by far the longest line lists, so they go before the shuffle.
     index.write_index(index.word_places(W.remove_stopwords(tokens, _stop(spark, tables_dir))), folder)
