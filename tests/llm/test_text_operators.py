@@ -20,7 +20,7 @@ from tally.llm import repeated_passages, token_counts, toxicity, vector_search
 from tally.llm.column_maps import append_columns
 from tally.llm.components import connected_components
 from tally.llm.signature_tree import similar_groups
-from tally.llm.word_hashes import hash_words
+from tally.llm.word_hashes import hash_line_words, hash_words
 
 VOCABULARY = [a + b for a in ("ka", "lo", "mi", "ru", "se", "to") for b in ("", "ba", "den", "fil", "gor", "hut", "jam")]
 
@@ -163,6 +163,30 @@ def test_lines_that_only_share_a_frequent_word_are_not_grouped(spark, monkeypatc
     assert seen[0].count() == 2
 
 
+def test_only_wanted_lines_are_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"first {i}\nsecond {i}\n\nlast {i}") for i in range(2_000)] + [(7, "again"), (8, None)], "doc_id bigint, text string")
+    wanted = spark.createDataFrame([(7, 0, 1, 1), (7, 3, 2, 1), (1_999, 1, 3, 1)], "doc_id bigint, line_no int, set_id bigint, component bigint")
+    found = line_dedup._wanted_lines(docs, wanted, 3)
+    assert sorted((r.doc_id, r.line_no, r.set_id, r.line) for r in found.collect()) == [
+        (7, 0, 1, "again"), (7, 0, 1, "first 7"), (7, 3, 2, "last 7"), (1_999, 1, 3, "second 1999")
+    ]
+    # The texts end at the filter; what is joined is the lines that pass it.
+    tree = found._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Join") < tree.index("MapInArrow") and "text" not in tree[: tree.index("MapInArrow")]
+    marks = line_dedup._marks(wanted, line_dedup.MARK_GROUP_BITS)
+    assert np.unpackbits(marks).sum() == 3
+
+
+def test_words_of_lines_have_equal_hashes_exactly_if_they_are_equal():
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("aBbA\n\t  é\x00\x0b😀zzzz") for _ in range(60)) for _ in range(500)]
+    texts += [None, "", "x" * 5_000 + " " + "X" * 5_000 + "\n" + "y" * 4_096 + " " + "y" * 4_097]
+    old, lines = hash_words([line for t in texts for line in (t or "").split("\n")])
+    new, offsets = hash_line_words(texts)
+    assert offsets.tolist() == lines.tolist()
+    assert len({*zip(old.tolist(), new.tolist())}) == len({*old.tolist()}) == len({*new.tolist()})
+
+
 def test_keys_of_a_line_grow_no_faster_than_its_words(spark):
     ranks = np.arange(1 << line_dedup.BUCKET_BITS, dtype=np.uint64)
     shared = spark.sparkContext.broadcast(ranks)
