@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Neighbouring lines of a file that stay in one task.
 FILE_BLOCK = 10_000
+# Lines for which there is one task more, where tasks count words.
+TASK_LINES = 50_000
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -33,15 +35,28 @@ def compact(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(n)
 
 
-def by_file(lines: DataFrame) -> DataFrame:
+def file_block() -> Column:
+    """The block of its file that a line stands in."""
+    return F.floor(F.col("line_no") / FILE_BLOCK)
+
+
+def counting_tasks(lines: DataFrame) -> int:
+    """Tasks for counting the words of ``lines``: the session's shuffle width, or more for many lines.
+
+    With a fixed number of tasks, the tables in which they count would grow with the text.
+    """
+    width = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, -(-lines.count() // TASK_LINES))
+
+
+def by_file(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Text lines (``path, line_no``) dealt out by file, and within large files by blocks of lines.
 
     A scan's tasks grow with the stored files, and with them the tables in which
-    each task counts its words.  Here the session's shuffle width sets the number
-    of tasks, and most files have all their lines in one.
+    each task counts its words.  Here there are ``width`` tasks (default: see
+    ``counting_tasks``), and most files have all their lines in one.
     """
-    width = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(width, "path", F.floor(F.col("line_no") / FILE_BLOCK))
+    return lines.repartition(width or counting_tasks(lines), "path", file_block())
 
 
 def partition_profile(df: DataFrame, n_partitions: int, values: str | None = None) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.functions.tokens import clean_tokens as clean
 from tally.operators import sketches, word_index as index
 from tally.operators import words as W
-from tally.operators.layout import by_file
+from tally.operators.layout import by_file, counting_tasks, file_block
 from tally.plans.reports import header_and_rows, write_report
 from tally.session import run_folder
 from tally.sources.tables import read_table
@@ -23,6 +24,19 @@ def _lines_by_file(spark: SparkSession, tables_dir: str, *cols: str) -> DataFram
     return by_file(_lines(spark, tables_dir, "path", "line_no", "value")).select("path", *cols, "value")
 
 
+def _counts_by_file(spark: SparkSession, tables_dir: str, words: Column) -> DataFrame:
+    """``path, word, cnt``: how often each of ``words``, a generator over a line's ``value``, occurs per file.
+
+    Words are counted within a block of a file first, then in the file, both in
+    as many tasks as the number of lines asks for.
+    """
+    lines = _lines(spark, tables_dir, "path", "line_no", "value")
+    width = counting_tasks(lines)
+    tokens = by_file(lines, width).select("path", file_block().alias("block"), "value").select("path", "block", words.alias("word"))
+    blocks = W.word_counts(tokens, by=("path", "block")).repartition(width, "path", "word")
+    return blocks.groupBy("path", "word").agg(F.sum("cnt").alias("cnt"))
+
+
 def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_words")
 
@@ -211,8 +225,7 @@ def stopword_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-token counts per file path."""
-    tokens = W.token_rows(_lines_by_file(spark, tables_dir), "clean", keep=("path",), with_pos=False)
-    return W.word_counts(tokens, by=("path",))
+    return _counts_by_file(spark, tables_dir, F.explode(clean(F.col("value"))))
 
 
 def top_words_by_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -226,11 +239,8 @@ def stopword_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines without tokens still produce their file's row (with zero counts).
     """
-    lines = _lines_by_file(spark, tables_dir)
-    from tally.functions.tokens import clean_tokens as clean
-
-    tokens = lines.select("path", F.explode_outer(clean(F.col("value"))).alias("word"))
-    flagged = W.flag_stopwords(W.word_counts(tokens, by=("path",)), _stop(spark, tables_dir))
+    counts = _counts_by_file(spark, tables_dir, F.explode_outer(clean(F.col("value"))))
+    flagged = W.flag_stopwords(counts, _stop(spark, tables_dir))
     total = lambda test: F.sum(F.when(test, F.col("cnt")).otherwise(0))
     agg = flagged.groupBy("path").agg(
         total(F.col("word").isNotNull()).alias("total_words"), total(F.col("is_stop")).alias("stop_words")

@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from tally.operators import layout
 from tally.operators.layout import by_file
 from tally.plans import logs, numbers, text
 
@@ -35,6 +36,15 @@ def test_words_of_files_are_counted_in_tasks_of_their_own_width(spark, tables):
         assert tree.rindex("REPARTITION_BY_NUM") > tree.rindex("partial_count"), query.__name__
 
 
+def test_tasks_that_count_words_of_files_follow_the_lines(spark, tables, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_LINES", 300)
+    n_tasks = -(-spark.read.parquet(f"{tables}/text_lines.parquet").count() // 300)
+    for query in (text.word_counts_by_file, text.stopword_share_by_file, text.stopword_list_review):
+        tree = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        # Lines are dealt out to them, then the words of files.
+        assert tree.count(f", {n_tasks}), REPARTITION_BY_NUM") == 2, query.__name__
+
+
 def test_lines_are_dealt_out_by_file_and_block(spark):
     rows = [(f"f{i % 5}", i) for i in range(1000)] + [("large", i) for i in range(0, 400_000, 100)]
     lines = spark.createDataFrame(rows, "path string, line_no bigint").coalesce(1)
