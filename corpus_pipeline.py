@@ -22,12 +22,22 @@ def _nested(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text")
 
 
+def _text_apart(docs: DataFrame) -> DataFrame:
+    """``document, text``: as ``_nested``, but the text is there only once, beside the other columns."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "text")
+
+
+def _joined_up(apart: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``_text_apart`` took apart, in their order."""
+    return apart.select(*(F.col("text" if c == "text" else f"document.`{c}`").alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the ``labels`` table, does not find toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.learn(docs, labels, toxicity.fold("doc_id", 5) != 0)
-    scored = toxicity.score_toxicity(_nested(docs), model)
-    return scored.where("predicted = 0").select("document.*")
+    scored = toxicity.score_toxicity(_text_apart(docs), model)
+    return _joined_up(scored.where("predicted = 0"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +81,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, lang, source, token_ids``, and ``n_bytes`` that the ids decode to.
 
     The vocabulary is ``byte_bpe_multi_50k.tiktoken`` in the folder that
-    TOKENIZER_DIR names.
+    TOKENIZER_DIR names.  The ids are written before they are decoded, so that no
+    task holds texts and ids in two Python processes at once.
     """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks).drop("text")
-    decoded = byte_bpe.decode_documents(encoded, ranks)
+    folder = run_folder(spark, "token-ids")
+    byte_bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks).drop("text").write.parquet(folder)
+    decoded = byte_bpe.decode_documents(spark.read.parquet(folder), ranks)
     return decoded.select("doc_id", "lang", "source", "token_ids", F.octet_length("decoded").alias("n_bytes"))
 
 

@@ -413,6 +413,18 @@ def test_whole_pipeline_keeps_clean_documents_and_their_columns(spark, scratch):
     assert {r.doc_id for r in encoded.collect()} == {*range(12), 15, 16, 17}
 
 
+def test_pipeline_sends_each_text_to_one_python_process_once(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(1, "plain words", "xx", "here")], "doc_id bigint, text string, lang string, source string")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    sent, score = [], toxicity.score_toxicity
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda rows, model: sent.append(rows) or score(rows, model))
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).collect() == docs.collect()
+    assert sent[0].select(F.to_json(F.struct("*"))).first()[0].count("plain words") == 1
+    encoded = corpus_pipeline.encode(spark, docs, scratch)
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert encoded.first().n_bytes == len("plain words")
+
+
 def test_new_columns_replace_clashing_ones(spark, documents):
     out = append_columns(documents, "text", "keys int", lambda texts: [pa.array([1] * len(texts), pa.int32())])
     assert out.columns == ["doc_id", "text", "keys"] and out.count() == documents.count()
