@@ -60,11 +60,12 @@ class Classifier:
 
 
 def _stack(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    rows, buckets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # In half the memory of the usual whole numbers: thousands of texts have millions of words.
+    rows, buckets = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for start, end in slices([len(t or "") for t in texts]):
         row, bucket = features(texts[start:end])
-        rows.append(row + start)
-        buckets.append(bucket)
+        rows.append((row + start).astype(np.int32))
+        buckets.append(bucket.astype(np.int32))
     return np.concatenate(rows), np.concatenate(buckets)
 
 

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +178,40 @@ def test_only_wanted_lines_are_shuffled(spark):
     assert np.unpackbits(marks).sum() == 3
 
 
+def test_documents_that_keep_all_lines_are_not_shuffled(spark, scratch):
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("first\nsecond "), F.col("id").cast("string")).alias("text"))
+    gone = spark.createDataFrame([(7, 0), (7, 1), (1_999, 0)], "doc_id bigint, line_no int")
+    left = line_dedup.without_lines(docs.unionByName(spark.createDataFrame([(None, "first")], "doc_id bigint, text string")), gone)
+    texts = {r.doc_id: r.text for r in left.collect()}
+    assert texts == {None: "first"} | {i: f"first\nsecond {i}" for i in range(2_000)} | {7: "", 1_999: "second 1999"}
+    # Without a join, Spark keeps the rows where they are; the joined ones are few.
+    joined = line_dedup._marked(line_dedup._marks(gone.withColumn("line_no", F.lit(0)), line_dedup._mark_bits(2)), np.array([r[0] for r in docs.select(F.xxhash64("doc_id")).collect()]))
+    assert 2 <= joined.sum() <= 5
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Join") == 1
+
+
+def test_word_ranks_take_little_memory_on_the_driver(spark):
+    """Nearly all buckets are filled: they come as columns, not as a Python object for each."""
+    numbers = F.transform(F.sequence(F.col("id") * 1_000, F.col("id") * 1_000 + 999), lambda i: F.concat(F.lit("w"), i.cast("string")))
+    docs = spark.range(800).select(F.array_join(numbers, " ").alias("text"))
+    tracemalloc.start()
+    ranks = line_dedup.word_ranks(docs, "text")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(ranks.tolist()) == list(range(1 << line_dedup.BUCKET_BITS))
+    assert peak < 20_000_000
+
+
+@pytest.mark.parametrize("size", [20, 47, 48, 49, 50, 58, 70, 150])
+def test_similar_lines_of_any_length_are_found(spark, size):
+    """Lines that differ in as many words as they may, also where only the longer one has the second bitmap."""
+    words = [f"w{i}" for i in range(size)]
+    other = words[: -(-size * 4 // 5)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(words[size // 2 :]))], "doc_id bigint, text string")
+    assert [(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 1)]
+
+
 def test_words_of_lines_have_equal_hashes_exactly_if_they_are_equal():
     rng = random.Random(8)
     texts = ["".join(rng.choice("aBbA\n\t  é\x00\x0b😀zzzz") for _ in range(60)) for _ in range(500)]
