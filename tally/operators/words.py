Keywords per file: shuffle the counts of a word once

Symptom: keywords_by_file shuffled nine times what it read, and split every line into words twice.
Evidence: Over 1.1 million lines (56 MB stored) the counts per file and word were made twice, once to learn how many files hold a word, and then shuffled again by word for the join.
Fix: Counts are dealt out by word right after the first count, so that both the number of files and the join find them in place; both uses read the same shuffle. The join hashes the list of words, which names each word of a task once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1233 -> 766 s, shuffle 7.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 404 -> 487 MB; at 6 GB of input CPU 6650 -> 4332 s, shuffle 57.39 -> 27.70 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 773 -> 688 MB; with hot keys, at 1 GB of input CPU 1157 -> 738 s, shuffle 6.73 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 404 -> 395 MB.

@@ -110,9 +110,11 @@ def keywords(counts: DataFrame, n_files: Column, k: int = 10) -> DataFrame:
     word's score is ``cnt * ln(n_files / files that hold it)``, rounded to six
     decimals; ties go to the smaller word.  Words of every file set none apart.
     """
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_files)
+    # Counting over ``cnt`` keeps both uses of the counts alike, so Spark makes them once.
+    spread = counts.groupBy("word").agg(F.count("cnt").alias("n_files")).where(F.col("n_files") < n_files)
     score = F.round(F.col("cnt") * F.log(n_files / F.col("n_files")), 6)
-    scored = counts.join(spread, "word").withColumn("score", score)
+    # ``spread`` names each word once, so its part in a task is small and the counts needn't be sorted.
+    scored = counts.join(spread.hint("shuffle_hash"), "word").withColumn("score", score)
     ranked = top_k_per_group(scored, ["path"], k, [F.desc("score"), F.asc("word")])
     return ranked.select("path", "rank", "word", "cnt", "n_files", "score")
 

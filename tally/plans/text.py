@@ -24,16 +24,17 @@ def _lines_by_file(spark: SparkSession, tables_dir: str, *cols: str) -> DataFram
     return by_file(_lines(spark, tables_dir, "path", "line_no", "value")).select("path", *cols, "value")
 
 
-def _counts_by_file(spark: SparkSession, tables_dir: str, words: Column) -> DataFrame:
+def _counts_by_file(spark: SparkSession, tables_dir: str, words: Column, together: tuple[str, ...] = ("path", "word")) -> DataFrame:
     """``path, word, cnt``: how often each of ``words``, a generator over a line's ``value``, occurs per file.
 
     Words are counted within a block of a file first, then in the file, both in
-    as many tasks as the number of lines asks for.
+    as many tasks as the number of lines asks for.  Counts that agree in the
+    columns ``together`` end up in one task.
     """
     lines = _lines(spark, tables_dir, "path", "line_no", "value")
     width = counting_tasks(lines)
     tokens = by_file(lines, width).select("path", file_block().alias("block"), "value").select("path", "block", words.alias("word"))
-    blocks = W.word_counts(tokens, by=("path", "block")).repartition(width, "path", "word")
+    blocks = W.word_counts(tokens, by=("path", "block")).repartition(width, *together)
     return blocks.groupBy("path", "word").agg(F.sum("cnt").alias("cnt"))
 
 
@@ -223,9 +224,9 @@ def stopword_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.token_audit(W.flag_stopwords(clean_word_counts(spark, tables_dir), _stop(spark, tables_dir)))
 
 
-def word_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean-token counts per file path."""
-    return _counts_by_file(spark, tables_dir, F.explode(clean(F.col("value"))))
+def word_counts_by_file(spark: SparkSession, tables_dir: str, together: tuple[str, ...] = ("path", "word")) -> DataFrame:
+    """Clean-token counts per file path; for ``together`` see ``_counts_by_file``."""
+    return _counts_by_file(spark, tables_dir, F.explode(clean(F.col("value"))), together)
 
 
 def top_words_by_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -305,7 +306,8 @@ def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keywords_by_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per file, the ``k`` words that set it apart from the other files."""
     n_files = _lines(spark, tables_dir, "path").select(F.count_distinct("path")).scalar()
-    return W.keywords(word_counts_by_file(spark, tables_dir), n_files, k)
+    # The files of a word are counted where its counts are, so these are shuffled once.
+    return W.keywords(word_counts_by_file(spark, tables_dir, together=("word",)), n_files, k)
 
 
 def word_count_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def test_tasks_that_count_words_of_files_follow_the_lines(spark, tables, monkeyp
         assert tree.count(f", {n_tasks}), REPARTITION_BY_NUM") == 2, query.__name__
 
 
+def test_keywords_use_the_counts_of_a_word_where_they_are(spark, tables):
+    p = plan(text.keywords_by_file(spark, tables))
+    assert p.split("== Initial Plan ==")[0].count("Generate") == 1
+    assert not [line for line in p.splitlines() if "hashpartitioning(word#" in line and "ENSURE_REQUIREMENTS" in line]
+
+
 def test_lines_are_dealt_out_by_file_and_block(spark):
     rows = [(f"f{i % 5}", i) for i in range(1000)] + [("large", i) for i in range(0, 400_000, 100)]
     lines = spark.createDataFrame(rows, "path string, line_no bigint").coalesce(1)

@@ -162,3 +162,13 @@ def test_index_look_up_reads_only_matching_words(spark, scratch):
     found = word_index.look_up(spark, index, "b", "absent")
     assert sorted(tuple(r) for r in found.collect()) == [("b", "f", 3, [1, 2]), ("b", "g", 1, [5])]
     assert word_index.read_index(spark, index).count() == 4
+
+
+def test_keywords_keep_counts_without_a_file_and_drop_those_without_a_word(spark):
+    rows = [("f1", "a", 2), ("f2", "a", 1), (None, "a", 4), ("f1", "b", 3), (None, "b", 1), ("f2", None, 5), ("f2", "c", 1)]
+    found = W.keywords(spark.createDataFrame(rows, "path string, word string, cnt bigint"), F.lit(3), 1)
+    assert sorted((r.path or "", r.rank, r.word, r.cnt, r.n_files, r.score) for r in found.collect()) == [
+        ("", 1, "b", 1, 2, 0.405465),
+        ("f1", 1, "b", 3, 2, 1.216395),
+        ("f2", 1, "c", 1, 1, 1.098612),
+    ]
