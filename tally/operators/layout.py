Top words per file: shuffle only the first words of small files

Symptom: top_words_by_file shuffled nearly four times what it read.
Evidence: Over 1.1 million lines (56 MB stored) every count of every file was shuffled, 99 MB, to add up the blocks of large files; nearly all files are a single block, whose counts are final before that.
Fix: In files of one block only the first k words go on. Which files these are comes from a small list per task, made from paths and line numbers; it is never broadcast. As this takes memory, each task gets a fifth fewer lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 376 s, shuffle 2.97 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 277 -> 236 MB; at 6 GB of input CPU 3089 -> 1821 s, shuffle 27.00 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 493 -> 415 s, shuffle 2.78 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.55 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 411 MB.

@@ -59,6 +59,13 @@ def by_file(lines: DataFrame, width: int | None = None) -> DataFrame:
     return lines.repartition(width or counting_tasks(lines), "path", file_block())
 
 
+def one_block_files(lines: DataFrame) -> DataFrame:
+    """``path, block`` of the files whose lines (``path, line_no``) all stand in one block."""
+    blocks = lines.select("path", file_block().alias("block")).distinct()
+    per_file = blocks.groupBy("path").agg(F.max("block").alias("block"), F.count(F.lit(1)).alias("n_blocks"))
+    return per_file.where(F.col("n_blocks") == 1).select("path", "block")
+
+
 def partition_profile(df: DataFrame, n_partitions: int, values: str | None = None) -> DataFrame:
     """One row per partition id ``0..n_partitions-1``: ``partition_id, n_rows``.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.tokens import clean_tokens as clean
 from tally.operators import sketches, word_index as index
 from tally.operators import words as W
-from tally.operators.layout import by_file, counting_tasks, file_block
+from tally.operators.layout import by_file, counting_tasks, file_block, one_block_files
 from tally.plans.reports import header_and_rows, write_report
 from tally.session import run_folder
 from tally.sources.tables import read_table
@@ -24,18 +26,29 @@ def _lines_by_file(spark: SparkSession, tables_dir: str, *cols: str) -> DataFram
     return by_file(_lines(spark, tables_dir, "path", "line_no", "value")).select("path", *cols, "value")
 
 
-def _counts_by_file(spark: SparkSession, tables_dir: str, words: Column, together: tuple[str, ...] = ("path", "word")) -> DataFrame:
+def _counts_by_file(
+    spark: SparkSession,
+    tables_dir: str,
+    words: Column,
+    together: tuple[str, ...] = ("path", "word"),
+    trim: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``path, word, cnt``: how often each of ``words``, a generator over a line's ``value``, occurs per file.
 
     Words are counted within a block of a file first, then in the file, both in
     as many tasks as the number of lines asks for.  Counts that agree in the
-    columns ``together`` end up in one task.
+    columns ``together`` end up in one task.  ``trim`` can drop counts of blocks
+    (``path, block, word, cnt``) that the caller has no use for before they are shuffled.
     """
     lines = _lines(spark, tables_dir, "path", "line_no", "value")
     width = counting_tasks(lines)
+    if trim:  # it takes memory of its own, so each task gets fewer lines
+        width += -(-width // 4)
     tokens = by_file(lines, width).select("path", file_block().alias("block"), "value").select("path", "block", words.alias("word"))
-    blocks = W.word_counts(tokens, by=("path", "block")).repartition(width, *together)
-    return blocks.groupBy("path", "word").agg(F.sum("cnt").alias("cnt"))
+    blocks = W.word_counts(tokens, by=("path", "block"))
+    if trim:
+        blocks = trim(blocks)
+    return blocks.repartition(width, *together).groupBy("path", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,15 +237,32 @@ def stopword_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.token_audit(W.flag_stopwords(clean_word_counts(spark, tables_dir), _stop(spark, tables_dir)))
 
 
-def word_counts_by_file(spark: SparkSession, tables_dir: str, together: tuple[str, ...] = ("path", "word")) -> DataFrame:
-    """Clean-token counts per file path; for ``together`` see ``_counts_by_file``."""
-    return _counts_by_file(spark, tables_dir, F.explode(clean(F.col("value"))), together)
+def word_counts_by_file(
+    spark: SparkSession,
+    tables_dir: str,
+    together: tuple[str, ...] = ("path", "word"),
+    trim: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Clean-token counts per file path; for ``together`` and ``trim`` see ``_counts_by_file``."""
+    return _counts_by_file(spark, tables_dir, F.explode(clean(F.col("value"))), together, trim)
 
 
 def top_words_by_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Per file path, the ``k`` most frequent non-stop clean tokens."""
-    kept = W.remove_stopwords(word_counts_by_file(spark, tables_dir), _stop(spark, tables_dir))
-    return W.top_words_per_group(kept, "path", k)
+    """Per file path, the ``k`` most frequent non-stop clean tokens.
+
+    The counts of a file that is one block are final at once, so only its first
+    ``k`` words are shuffled.
+    """
+    whole = one_block_files(_lines(spark, tables_dir, "path", "line_no")).withColumn("whole", F.lit(True))
+    place = F.row_number().over(Window.partitionBy("path", "block").orderBy(*W.count_order()))
+
+    def leading(blocks: DataFrame) -> DataFrame:
+        kept = W.remove_stopwords(blocks, _stop(spark, tables_dir))
+        # A task has no more files than lines, so their list is small there.
+        placed = kept.join(whole.hint("shuffle_hash"), ["path", "block"], "left").withColumn("place", place)
+        return placed.where(F.col("whole").isNull() | (F.col("place") <= k))
+
+    return W.top_words_per_group(word_counts_by_file(spark, tables_dir, trim=leading), "path", k)
 
 
 def stopword_share_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

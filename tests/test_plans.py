@@ -71,6 +71,11 @@ def test_per_group_top_k_is_cut_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in p
 
 
+def test_top_words_of_small_files_are_cut_before_counts_are_shuffled(spark, tables):
+    tree = text.top_words_by_file(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert tree.rindex("Window [row_number()") > tree.index("REPARTITION_BY_NUM")
+
+
 def test_stop_words_are_broadcast(spark, tables):
     p = plan(text.top_content_words(spark, tables))
     assert "BroadcastHashJoin" in p and "LeftAnti" in p

@@ -172,3 +172,15 @@ def test_keywords_keep_counts_without_a_file_and_drop_those_without_a_word(spark
         ("f1", 1, "b", 3, 2, 1.216395),
         ("f2", 1, "c", 1, 1, 1.098612),
     ]
+
+
+def test_top_words_add_up_over_the_blocks_of_a_file(spark, scratch):
+    # Made-up files: "long" has lines in two blocks, "odd" has one without a number.
+    lines = [
+        (1, "long", 1, "a a a b b the the the the"), (2, "long", 10_001, "b b c c c"), (3, "short", 1, "x y y the"),
+        (4, "odd", None, "p p"), (5, "odd", 1, "q q q p p"), (6, "stop", 1, "the"), (7, None, 1, "n m m"), (8, "empty", 1, None),
+    ]
+    spark.createDataFrame(lines, "line_id bigint, path string, line_no bigint, value string").write.parquet(f"{scratch}/text_lines.parquet")
+    stop_df(spark, ["the", None]).write.parquet(f"{scratch}/stop_words.parquet")
+    found = text.top_words_by_file(spark, scratch, k=1).collect()
+    assert {(r.path, r.rank, r.word, r.cnt) for r in found} == {("long", 1, "b", 4), ("short", 1, "y", 2), ("odd", 1, "p", 4), (None, 1, "m", 2)}
