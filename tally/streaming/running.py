@@ -121,9 +121,15 @@ def start_running_totals(
 
 
 def _minute_counts(spark: SparkSession, output: str) -> DataFrame:
-    """What each minute holds of a word, over all micro-batches: ``batch_time_ms, word, cnt``."""
+    """What each minute holds of a word, over all micro-batches: ``batch_time_ms, word, cnt``.
+
+    All minutes of a word are in one task, as the running sums over them need it.
+    """
     stored = spark.read.schema(STORED_SCHEMA).parquet(output)
-    return stored.groupBy("batch_time_ms", "word").agg(F.sum(F.col("last_total") - F.col("first_total") + 1).alias("cnt"))
+    counts = stored.select("batch_time_ms", "word", (F.col("last_total") - F.col("first_total") + 1).alias("cnt"))
+    # A task adds up and sorts its words at once, so there are twice the usual tasks to bound its memory.
+    width = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return counts.repartition(width, "word").groupBy("batch_time_ms", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def read_running_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -211,6 +211,16 @@ def test_running_totals_follow_time_when_files_come_late(spark, scratch):
     assert upd == [(MS[0], "a", 1), (MS[0], "b", 1), (MS[1], "a", 3)]
 
 
+def test_running_totals_are_read_with_one_shuffle(spark, scratch):
+    # Made-up output of two micro-batches that share a minute.
+    rows = [("a", 60_000, 1, 2, 0), ("b", 60_000, 1, 1, 0), ("a", 60_000, 3, 3, 1), ("a", 120_000, 4, 4, 1)]
+    spark.createDataFrame(rows, running.STORED_SCHEMA).write.partitionBy("batch_id").parquet(f"{scratch}/out")
+    for read, n_rows in ((running.read_running_counts, 5), (running.read_update_counts, 3)):
+        totals = read(spark, f"{scratch}/out")
+        assert totals.count() == n_rows
+        assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_a_message_is_landed_once(spark, scratch):
     landing, table, ck = (os.path.join(scratch, n) for n in ("in", "table", "ck"))
     land(landing, 0)
